@@ -31,6 +31,16 @@ from edgecost.sources import sinks, tables
 
 PERFORMANCE_COLUMNS = ("study", "cohort", "target", "model", "mse_test", "mae_test", "mape_test")
 
+# Schemas of the three output tables; partition values are always read back as text.
+PREDICTIONS_SCHEMA = (
+    "model string, seed int, run_id bigint, split string, y_true double, y_pred double, "
+    "study string, cohort string, target string"
+)
+PERFORMANCE_SCHEMA = (
+    "model string, mse_test double, mae_test double, mape_test double, study string, cohort string, target string"
+)
+COMPLETE_SCHEMA = "n_models int, study string, cohort string, target string"
+
 
 def catalogue(spark: SparkSession, root: str, cohort_studies_only: bool = False) -> list[ModelSpec]:
     """The model catalogue in catalogue order (a table of a few dozen rows)."""
@@ -50,9 +60,13 @@ def _output_dir(spark: SparkSession, out_dir: str | None, purpose: str) -> str:
     return out_dir or work_dir(spark, purpose)
 
 
-def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
+def _read(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    return spark.read.schema(schema).parquet(path)
+
+
+def _read_or_none(spark: SparkSession, path: str, schema: str) -> DataFrame | None:
     try:
-        return spark.read.parquet(path)
+        return _read(spark, path, schema)
     except AnalysisException:
         return None
 
@@ -72,18 +86,17 @@ def run_experiment(
     long = experiments.score_catalogue(prepared, specs, seeds)
     preds = experiments.with_experiment(long, prepared)
     sinks.write_predictions(preds, f"{out_dir}/predictions")
-    written = spark.read.parquet(f"{out_dir}/predictions").where(
+    written = _read(spark, f"{out_dir}/predictions", PREDICTIONS_SCHEMA).where(
         _experiment_filter(prepared.study, prepared.cohort, prepared.target)
     )
     perf = metrics.performance(written).select(*PERFORMANCE_COLUMNS)
     sinks.write_performance(perf, f"{out_dir}/performance")
     mark = spark.createDataFrame(
-        [(prepared.study, prepared.cohort, prepared.target, len(specs))],
-        "study string, cohort string, target string, n_models int",
+        [(len(specs), prepared.study, prepared.cohort, prepared.target)], COMPLETE_SCHEMA
     )
     sinks.write_partitioned(mark.coalesce(1), f"{out_dir}/complete")
     return (
-        spark.read.parquet(f"{out_dir}/performance")
+        _read(spark, f"{out_dir}/performance", PERFORMANCE_SCHEMA)
         .where(_experiment_filter(prepared.study, prepared.cohort, prepared.target))
         .select(*PERFORMANCE_COLUMNS)
     )
@@ -165,7 +178,7 @@ def grid_experiments(spark: SparkSession, root: str) -> list[tuple[Cohort, str]]
 
 def completed_experiments(spark: SparkSession, out_dir: str) -> set[tuple[str, str, str]]:
     """Experiments whose predictions and performance were both written."""
-    done = _read_or_none(spark, f"{out_dir}/complete")
+    done = _read_or_none(spark, f"{out_dir}/complete", COMPLETE_SCHEMA)
     if done is None:
         return set()
     return {(r["study"], r["cohort"], r["target"]) for r in done.select("study", "cohort", "target").distinct().collect()}
@@ -198,7 +211,7 @@ def run_grid(
             prepared = experiments.prepare(runs, cohort, target)
             specs = full if cohort.study == GENERAL else reduced
             run_experiment(spark, prepared, specs, out_dir)
-    perf = spark.read.parquet(f"{out_dir}/performance").select(*PERFORMANCE_COLUMNS)
+    perf = _read(spark, f"{out_dir}/performance", PERFORMANCE_SCHEMA).select(*PERFORMANCE_COLUMNS)
     keys = {(c.study, c.name, t.upper()) for c, t in grid}
     keep = F.struct("study", "cohort", "target").isin(*[F.struct(F.lit(a), F.lit(b), F.lit(c)) for a, b, c in keys])
     return perf.where(keep)

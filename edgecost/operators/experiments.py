@@ -118,6 +118,10 @@ def _fit_linear_family(prepared: DataFrame, specs: Sequence[ModelSpec]) -> dict[
     return out
 
 
+def _fit_forests(train: DataFrame, n_trees: int, seeds: Sequence[int]) -> list[tuple[int, object]]:
+    return [(seed, regressors.fit_forest(train, n_trees, seed)) for seed in seeds]
+
+
 def score_catalogue(
     prepared: Prepared,
     specs: Sequence[ModelSpec],
@@ -139,14 +143,18 @@ def score_catalogue(
 
     parts: list[DataFrame] = []
 
-    def long_rows(scored: DataFrame, model: str, pred_col: str, for_seeds: Sequence[int]) -> DataFrame:
-        return scored.select(
-            F.lit(model).alias("model"),
-            F.explode(F.array(*[F.lit(int(s)) for s in for_seeds])).alias("seed"),
-            "run_id",
-            "split",
-            F.col(LABEL).alias("y_true"),
-            F.col(pred_col).cast("double").alias("y_pred"),
+    def long_rows(scored: DataFrame, entries: Sequence[tuple[str, int, str]]) -> DataFrame:
+        """One row per scored row and (model, seed, prediction column) entry, in one projection."""
+        cells = F.explode(
+            F.array(
+                *[
+                    F.struct(F.lit(m).alias("model"), F.lit(int(sd)).alias("seed"), F.col(c).cast("double").alias("p"))
+                    for m, sd, c in entries
+                ]
+            )
+        )
+        return scored.select("run_id", "split", F.col(LABEL).alias("y_true"), cells.alias("_e")).select(
+            "_e.model", "_e.seed", "run_id", "split", "y_true", F.col("_e.p").alias("y_pred")
         )
 
     tasks = []
@@ -156,38 +164,41 @@ def score_catalogue(
         for depth in sorted({regressors.tree_depth(s) for s in trees}):
             tasks.append(("tree", depth, pool.submit(regressors.fit_tree, train, depth, 0)))
         if forests:
-            for seed in seeds:
-                largest = max(s.trees or 1 for s in forests)
-                tasks.append(("forest", seed, pool.submit(regressors.fit_forest, train, largest, seed)))
+            # One forest at a time: a deep forest's split statistics take most of the
+            # memory a fit is given, so seeds run in turn within a single worker.
+            largest = max(s.trees or 1 for s in forests)
+            tasks.append(("forests", None, pool.submit(_fit_forests, train, largest, seeds)))
         if nets:
             first = frame.select(FEATURES).first()
             n_in = first[FEATURES].size if first is not None else 0
             init = {(s.model, seed): regressors.init_network(n_in, s.hidden, seed) for s in nets for seed in seeds}
             tasks.append(("mlp", None, pool.submit(regressors.train_networks, train, init, epochs)))
-        results = [(kind, key, f.result()) for kind, key, f in tasks]
+        results = []
+        for kind, key, f in tasks:
+            if kind == "forests":
+                results.extend(("forest", seed, model) for seed, model in f.result())
+            else:
+                results.append((kind, key, f.result()))
 
     for kind, key, res in results:
         if kind == "linear":
-            cols = {m: expr for m, expr in res.items()}
-            scored = frame.select(*keep, *[expr.alias(f"_p_{m}") for m, expr in cols.items()])
-            for m in cols:
-                parts.append(long_rows(scored, m, f"_p_{m}", seeds))
+            scored = frame.select(*keep, *[expr.alias(f"_p_{m}") for m, expr in res.items()])
+            parts.append(long_rows(scored, [(m, sd, f"_p_{m}") for m in res for sd in seeds]))
         elif kind == "tree":
             scored = res.transform(frame).select(*keep, regressors.PREDICTION)
-            for s in trees:
-                if regressors.tree_depth(s) == key:
-                    parts.append(long_rows(scored, s.model, regressors.PREDICTION, seeds))
+            entries = [(s.model, sd, regressors.PREDICTION) for s in trees if regressors.tree_depth(s) == key for sd in seeds]
+            parts.append(long_rows(scored, entries))
         elif kind == "forest":
             sizes = sorted({s.trees or 1 for s in forests})
-            scored = regressors.forest_prefix_predictions(res, frame, sizes, keep)
-            for s in forests:
-                parts.append(long_rows(scored, s.model, f"rf_{s.trees or 1}", [key]))
+            # The prefix means are written out before they are stacked into long rows:
+            # it keeps hundreds of tree expressions out of the plans built on them.
+            scored = regressors.forest_prefix_predictions(res, frame, sizes, keep).checkpoint(eager=True)
+            parts.append(long_rows(scored, [(s.model, key, f"rf_{s.trees or 1}") for s in forests]))
         elif kind == "mlp":
             state, _ = res
-            named = {f"_n_{m}_{seed}": state[(m, seed)] for (m, seed) in state}
+            named = {f"_n_{i}": state[k] for i, k in enumerate(sorted(state))}
             scored = regressors.network_predictions(frame, named, keep)
-            for (m, seed) in state:
-                parts.append(long_rows(scored, m, f"_n_{m}_{seed}", [seed]))
+            parts.append(long_rows(scored, [(k[0], k[1], f"_n_{i}") for i, k in enumerate(sorted(state))]))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

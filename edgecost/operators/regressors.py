@@ -25,17 +25,23 @@ scoring stays in generated JVM code.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import DecisionTreeRegressor, RandomForestRegressor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# Tasks run this module's numpy helpers; shipping it by value keeps executors
+# from needing the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 FEATURES = "features"
 LABEL = "label"
 PREDICTION = "y_pred"
@@ -64,17 +70,17 @@ class ModelSpec:
 
 
 def specs_from_catalog(rows: Sequence) -> list[ModelSpec]:
-    """Model specs from model_catalog rows (model, family, max_depth, n_estimators, hidden_layers)."""
+    """Model specs from model_catalog rows (model, family, max_depth, n_trees, hidden_widths)."""
     out = []
     for r in rows:
         d = r.asDict() if hasattr(r, "asDict") else dict(r)
-        hidden = tuple(int(h) for h in (d.get("hidden_layers") or ()))
+        hidden = tuple(int(h) for h in (d.get("hidden_widths") or ()))
         out.append(
             ModelSpec(
                 model=d["model"],
                 family=d["family"],
                 depth=int(d["max_depth"]) if d.get("max_depth") is not None else None,
-                trees=int(d["n_estimators"]) if d.get("n_estimators") is not None else None,
+                trees=int(d["n_trees"]) if d.get("n_trees") is not None else None,
                 hidden=hidden,
             )
         )
@@ -94,12 +100,14 @@ def _partial_gram_schema() -> T.StructType:
     return T.StructType([T.StructField("g", T.ArrayType(T.DoubleType()), False)])
 
 
-def gram_sums(train: DataFrame, theta: np.ndarray | None = None, c: float = 1.0, delta: float = 0.0) -> np.ndarray:
-    """Sum over rows of w * z z' with z = [x, 1, y], as a (p+2) x (p+2) matrix.
+def gram_sums(
+    train: DataFrame, theta: np.ndarray | None = None, c: float = 1.0, delta: float = 0.0
+) -> tuple[np.ndarray, float]:
+    """Sum over rows of w * z z' with z = [x, 1, y], as a (p+2) x (p+2) matrix,
+    and the sum of absolute residuals at ``theta`` (0 without it).
 
-    Without ``theta`` every weight is 1. With it, w = c / max(|y - z[:p+1].theta|, delta),
-    the reweighting of absolute residuals; the last row then also carries the
-    sum of absolute residuals at theta in its final cell's place (see below).
+    Without ``theta`` every weight is 1. With it, w = c / max(|y - [x, 1].theta|, delta),
+    the reweighting of absolute residuals.
 
     Each partition reduces its rows to one flat partial matrix with numpy, and
     Spark sums the partials per cell, so the driver receives (p+2)^2 numbers
@@ -190,9 +198,7 @@ def fit_linear_svr(
     for _ in range(max_iter):
         gw, abs_res = gram_sums(train, theta, c, delta)
         obj = 0.5 * float(theta @ theta) + c * abs_res
-        if history and obj <= min(history):
-            best = theta
-        elif not history:
+        if not history or obj <= min(history):
             best = theta
         history.append(obj)
         if len(history) > 1 and abs(history[-2] - obj) <= tol * max(abs(obj), 1e-12):
@@ -252,7 +258,6 @@ def fit_forest(train: DataFrame, n_trees: int, seed: int, depth: int = MAX_DEPTH
         minInstancesPerNode=1,
         cacheNodeIds=True,
         checkpointInterval=10,
-        maxMemoryInMB=1024,
         seed=seed,
     )
     return est.fit(train)
@@ -274,12 +279,10 @@ def forest_prefix_predictions(model, prepared: DataFrame, sizes: Sequence[int],
         cols.append(name)
     outs = []
     for k in sizes:
-        total = cols[0] if k == 1 else None
         expr = F.col(cols[0])
         for name in cols[1:k]:
             expr = expr + F.col(name)
         outs.append((expr / F.lit(float(k))).alias(f"rf_{k}"))
-        del total
     return df.select(*keep, *outs)
 
 
