@@ -192,7 +192,7 @@ def run_grid(
 ) -> DataFrame:
     """Run every grid experiment not yet complete under ``out_dir`` and return all performance rows.
 
-    The runs are read once and each cohort is prepared once for all its targets'
+    The runs are read once and each cohort is prepared once, with all its targets'
     label columns; an experiment is redone whole when it is not marked complete.
     """
     grid = grid_experiments(spark, root)
@@ -207,10 +207,13 @@ def run_grid(
         runs = distinct_runs(spark, root)
         full = catalogue(spark, root)
         reduced = [s for s in full if s.family in ("tree", "forest")]
+        prepared_cohorts: dict[tuple[str, str], experiments.PreparedCohort] = {}
         for cohort, target in todo:
-            prepared = experiments.prepare(runs, cohort, target)
+            key = (cohort.study, cohort.name)
+            if key not in prepared_cohorts:
+                prepared_cohorts[key] = experiments.prepare_cohort(runs, cohort)
             specs = full if cohort.study == GENERAL else reduced
-            run_experiment(spark, prepared, specs, out_dir)
+            run_experiment(spark, prepared_cohorts[key].for_target(target), specs, out_dir)
     perf = _read(spark, f"{out_dir}/performance", PERFORMANCE_SCHEMA).select(*PERFORMANCE_COLUMNS)
     keys = {(c.study, c.name, t.upper()) for c, t in grid}
     keep = F.struct("study", "cohort", "target").isin(*[F.struct(F.lit(a), F.lit(b), F.lit(c)) for a, b, c in keys])

@@ -67,16 +67,33 @@ def pruning_profile(members: DataFrame, columns: Sequence[str] = RAW_COLUMNS) ->
     return int(row["_n"]), int(row["_feasible"]), constant
 
 
-def prepare(runs: DataFrame, cohort: Cohort, target: str, checkpoint: bool = True) -> Prepared:
-    """Featurise and split one experiment's cohort. ``runs`` holds one row per run_id."""
-    col = _target_column(target)
+@dataclass
+class PreparedCohort:
+    """A cohort featurised and split once, with every target's label as a column."""
+
+    study: str
+    cohort: str
+    frame: DataFrame
+    dropped: set[str]
+    categorical: list[str]
+    numeric: list[str]
+
+    def for_target(self, target: str) -> Prepared:
+        """The experiment frame of one target: run_id, split, label, features."""
+        col = _target_column(target)
+        if col in self.dropped:
+            raise ExperimentError(f"target {target} is constant over cohort {self.study}/{self.cohort}")
+        frame = self.frame.select("run_id", "split", F.col(f"_y_{col}").alias(LABEL), FEATURES)
+        return Prepared(self.study, self.cohort, target.upper(), frame, self.categorical, self.numeric)
+
+
+def prepare_cohort(runs: DataFrame, cohort: Cohort, checkpoint: bool = True) -> PreparedCohort:
+    """Featurise and split one cohort for all targets. ``runs`` holds one row per run_id."""
     members = cohort.select(runs)
     n, n_feasible, constant = pruning_profile(members)
     if n == 0 or n_feasible == 0:
         raise ExperimentError(f"cohort {cohort.study}/{cohort.name} has no runs to fit")
     dropped = set(constant) if cohort.prunes_columns else set()
-    if col in dropped:
-        raise ExperimentError(f"target {target} is constant over cohort {cohort.study}/{cohort.name}")
     cats = [c for c in CATEGORICAL if c not in dropped]
     nums = [c for c in NUMERIC_FEATURES if _SOURCE_COLUMN[c] not in dropped]
     feasible = members.where(is_feasible("latency")) if "latency" not in dropped else members
@@ -84,20 +101,21 @@ def prepare(runs: DataFrame, cohort: Cohort, target: str, checkpoint: bool = Tru
     for c in nums:
         src = _SOURCE_COLUMN[c]
         numeric.append((tile_area_strict(src) if c == "tile_area" else to_number(src)).alias(c))
-    typed = feasible.select(
-        "run_id",
-        F.col("ai_task").alias("_stratum"),
-        *cats,
-        *numeric,
-        to_number(col).alias(LABEL),
-    )
+    labels = [to_number(t).alias(f"_y_{t}") for t in TARGETS if t not in dropped]
+    typed = feasible.select("run_id", F.col("ai_task").alias("_stratum"), *cats, *numeric, *labels)
     singletons = "train" if cohort.singleton_strata_to_train else "test"
     split = splits.split_stratified(typed, ["_stratum"], singletons=singletons)
     encoder = features.fit_featurizer(typed, cats, nums)
-    frame = encoder.transform(split).select("run_id", "split", LABEL, FEATURES)
+    frame = encoder.transform(split).select("run_id", "split", *[f"_y_{t}" for t in TARGETS if t not in dropped], FEATURES)
     if checkpoint:
         frame = frame.checkpoint(eager=True)
-    return Prepared(cohort.study, cohort.name, target.upper(), frame, cats, nums)
+    return PreparedCohort(cohort.study, cohort.name, frame, dropped, cats, nums)
+
+
+def prepare(runs: DataFrame, cohort: Cohort, target: str, checkpoint: bool = True) -> Prepared:
+    """Featurise and split one experiment's cohort for one target."""
+    _target_column(target)
+    return prepare_cohort(runs, cohort, checkpoint).for_target(target)
 
 
 def _fit_linear_family(prepared: DataFrame, specs: Sequence[ModelSpec]) -> dict[str, object]:
