@@ -246,7 +246,7 @@ def general_model_sweep(spark: SparkSession, root: str, target: str = "INFERENCE
 
 
 def predict_all_general(
-    spark: SparkSession, root: str, model: str = "RF100", seed: int = 0, target: str = "INFERENCE_TIME"
+    spark: SparkSession, root: str, model: str = "RF10", seed: int = 0, target: str = "INFERENCE_TIME"
 ) -> DataFrame:
     """One model and seed fitted on the Train runs, scoring every feasible run."""
     specs = [s for s in catalogue(spark, root) if s.model == model]
@@ -286,7 +286,7 @@ def fitted_decision_tree(spark: SparkSession, root: str, depth: int = 10, seed:
     return _fit_all_runs(spark, root, ModelSpec(f"DT{depth}", "tree", depth=depth), seed)
 
 
-def fitted_random_forest(spark: SparkSession, root: str, n_trees: int = 50, seed: int = 0) -> DataFrame:
+def fitted_random_forest(spark: SparkSession, root: str, n_trees: int = 10, seed: int = 0) -> DataFrame:
     """Bootstrap forest, all features at every split, on all feasible runs."""
     return _fit_all_runs(spark, root, ModelSpec(f"RF{n_trees}", "forest", trees=n_trees), seed)
 

@@ -188,10 +188,14 @@ def cohort_membership(spark: SparkSession, root: str) -> DataFrame:
 
 _COHORT_COLUMNS = ("run_id", "ai_task", "platform", "engine")
 
+# Re-sent copies of a run are identical rows, so a predicate on row values gives
+# the same runs before or after deduplication; applying it first lets the scan
+# skip row groups and shrinks the shuffle of the deduplication.
+
 
 def task_cohort(spark: SparkSession, root: str, task: str = "bodypose-estimation") -> DataFrame:
     """Distinct runs of one task, failed ones included."""
-    return cohorts.cohort_task(distinct_runs(spark, root), task).select(*_COHORT_COLUMNS)
+    return cleaning.distinct_runs(cohorts.cohort_task(tables.runs(spark, root), task)).select(*_COHORT_COLUMNS)
 
 
 COHORT_TASK_SQL = f"""
@@ -202,7 +206,7 @@ SELECT run_id, ai_task, platform, engine FROM runs WHERE ai_task = 'bodypose-est
 
 def platform_cohort(spark: SparkSession, root: str, platform: str = "jetson-nano2") -> DataFrame:
     """Distinct runs of one board, failed ones included."""
-    return cohorts.cohort_platform(distinct_runs(spark, root), platform).select(*_COHORT_COLUMNS)
+    return cleaning.distinct_runs(cohorts.cohort_platform(tables.runs(spark, root), platform)).select(*_COHORT_COLUMNS)
 
 
 COHORT_PLATFORM_SQL = f"""
@@ -213,7 +217,7 @@ SELECT run_id, ai_task, platform, engine FROM runs WHERE platform = 'jetson-nano
 
 def cpu_only_cohort(spark: SparkSession, root: str) -> DataFrame:
     """Distinct runs on CPU-only boards, without the ncnn engine."""
-    return cohorts.cohort_cpu_only(distinct_runs(spark, root)).select(*_COHORT_COLUMNS)
+    return cleaning.distinct_runs(cohorts.cohort_cpu_only(tables.runs(spark, root))).select(*_COHORT_COLUMNS)
 
 
 COHORT_CPU_ONLY_SQL = f"""
