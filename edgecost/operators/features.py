@@ -4,7 +4,7 @@ The feature vector of a run is, in order: one indicator per level of ai_task,
 network, version, num_precision, platform, engine and processor (levels sorted
 by code point, exact text, a null sets no indicator of its column), then the
 tile area, n_params, storage and gflop, each min-max scaled over the cohort
-(a constant column gives 0).
+(a constant column gives 0, and so does a missing number).
 
 Encoding is a fitted ``PipelineModel`` of built-in stages, so the vocabulary and
 the scaling frozen at fit time travel with the model to batch or stream
@@ -52,12 +52,13 @@ def scaling_statistics(df: DataFrame, numeric: Sequence[str] = NUMERIC_FEATURES)
 
 
 def _scaling_sql(stats: dict[str, tuple[float, float]]) -> str:
+    """Min-max scaling frozen at fit time; a missing number takes the bottom of the range (0)."""
     parts = []
     for c, (lo, hi) in stats.items():
         if lo is None or hi is None or not hi > lo:
-            expr = f"CASE WHEN `{c}` IS NULL THEN CAST(NULL AS DOUBLE) ELSE CAST(0.0 AS DOUBLE) END"
+            expr = "CAST(0.0 AS DOUBLE)"
         else:
-            expr = f"(`{c}` - CAST({lo!r} AS DOUBLE)) / CAST({hi - lo!r} AS DOUBLE)"
+            expr = f"coalesce((`{c}` - CAST({lo!r} AS DOUBLE)) / CAST({hi - lo!r} AS DOUBLE), CAST(0.0 AS DOUBLE))"
         parts.append(f"{expr} AS `{_scaled_name(c)}`")
     return "SELECT *, " + ", ".join(parts) + " FROM __THIS__"
 
