@@ -8,7 +8,7 @@ per task with the fixed split seed. The prepared frame is checkpointed to the
 shared folder, so every model fit reads it back instead of recomputing it and a
 lost executor only costs re-reading files.
 
-Fits run concurrently from a small thread pool: each fit is a handful of Spark
+Fits run concurrently from a small thread pool: each fit is a series of Spark
 jobs over a small prepared frame, so several keep the cluster busy at once.
 """
 
@@ -136,10 +136,6 @@ def _fit_linear_family(prepared: DataFrame, specs: Sequence[ModelSpec]) -> dict[
     return out
 
 
-def _fit_forests(train: DataFrame, n_trees: int, seeds: Sequence[int]) -> list[tuple[int, object]]:
-    return [(seed, regressors.fit_forest(train, n_trees, seed)) for seed in seeds]
-
-
 def score_catalogue(
     prepared: Prepared,
     specs: Sequence[ModelSpec],
@@ -177,26 +173,21 @@ def score_catalogue(
 
     tasks = []
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        if linear:
-            tasks.append(("linear", None, pool.submit(_fit_linear_family, frame, linear)))
-        for depth in sorted({regressors.tree_depth(s) for s in trees}):
-            tasks.append(("tree", depth, pool.submit(regressors.fit_tree, train, depth, 0)))
+        # Forests take longest, so they start first, one fit per seed.
         if forests:
-            # One forest at a time: a deep forest's split statistics take most of the
-            # memory a fit is given, so seeds run in turn within a single worker.
             largest = max(s.trees or 1 for s in forests)
-            tasks.append(("forests", None, pool.submit(_fit_forests, train, largest, seeds)))
+            for seed in seeds:
+                tasks.append(("forest", seed, pool.submit(regressors.fit_forest, train, largest, seed)))
+        for depth in sorted({regressors.tree_depth(s) for s in trees}):
+            tasks.append(("tree", depth, pool.submit(regressors.fit_tree, train, depth, 0)))
+        if linear:
+            tasks.append(("linear", None, pool.submit(_fit_linear_family, frame, linear)))
         if nets:
             first = frame.select(FEATURES).first()
             n_in = first[FEATURES].size if first is not None else 0
             init = {(s.model, seed): regressors.init_network(n_in, s.hidden, seed) for s in nets for seed in seeds}
             tasks.append(("mlp", None, pool.submit(regressors.train_networks, train, init, epochs)))
-        results = []
-        for kind, key, f in tasks:
-            if kind == "forests":
-                results.extend(("forest", seed, model) for seed, model in f.result())
-            else:
-                results.append((kind, key, f.result()))
+        results = [(kind, key, f.result()) for kind, key, f in tasks]
 
     for kind, key, res in results:
         if kind == "linear":

@@ -52,6 +52,9 @@ MAX_DEPTH = 30
 # Split candidates per numeric feature; indicators need only two.
 MAX_BINS = 128
 
+# Memory for one fit's split statistics, small enough that several fits run at once.
+FIT_MEMORY_MB = 128
+
 
 @dataclass(frozen=True)
 class ModelSpec:
@@ -238,6 +241,7 @@ def fit_tree(train: DataFrame, depth: int, seed: int = 0):
         minInfoGain=0.0,
         cacheNodeIds=depth > 10,
         checkpointInterval=10,
+        maxMemoryInMB=FIT_MEMORY_MB,
         seed=seed,
     )
     return est.fit(train)
@@ -258,6 +262,7 @@ def fit_forest(train: DataFrame, n_trees: int, seed: int, depth: int = MAX_DEPTH
         minInstancesPerNode=1,
         cacheNodeIds=True,
         checkpointInterval=10,
+        maxMemoryInMB=FIT_MEMORY_MB,
         seed=seed,
     )
     return est.fit(train)
