@@ -7,7 +7,7 @@ on a local session (tests, a laptop) is a private folder created for it.
 
 from __future__ import annotations
 
-import os
+import re
 import tempfile
 import uuid
 
@@ -37,7 +37,7 @@ def build_session(master: str | None = None, app_name: str = "edgecost", **conf:
 
 
 def _is_local(spark: SparkSession) -> bool:
-    return spark.sparkContext.master.startswith("local")
+    return re.match(r"local($|\[)", spark.sparkContext.master) is not None
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
@@ -61,9 +61,6 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 
 
 def work_dir(spark: SparkSession, purpose: str) -> str:
-    """A new folder for one run of a job, under the shared checkpoint folder."""
+    """The path of a new folder for one run of a job; Spark creates it when it writes."""
     base = ensure_checkpoint_dir(spark)
-    path = f"{base.rstrip('/')}/{purpose}-{uuid.uuid4().hex[:12]}"
-    if path.startswith("/") or path.startswith("file:"):
-        os.makedirs(path.removeprefix("file:"), exist_ok=True)
-    return path
+    return f"{base.rstrip('/')}/{purpose}-{uuid.uuid4().hex[:12]}"
