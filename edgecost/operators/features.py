@@ -82,7 +82,7 @@ def fit_featurizer(
         stages.append(
             StringIndexer(inputCols=cats, outputCols=idx, stringOrderType="alphabetAsc", handleInvalid="keep")
         )
-        stages.append(OneHotEncoder(inputCols=idx, outputCols=onehot_cols, dropLast=True, handleInvalid="keep"))
+        stages.append(OneHotEncoder(inputCols=idx, outputCols=onehot_cols, dropLast=True))
     stats = scaling_statistics(cohort, numeric)
     stages.append(SQLTransformer(statement=_scaling_sql(stats)))
     stages.append(
