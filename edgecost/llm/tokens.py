@@ -6,6 +6,7 @@ per Python worker. Pieces and whole texts give the same ids.
 
 from __future__ import annotations
 
+import gc
 import json
 import os
 import re
@@ -15,6 +16,8 @@ import numpy as np
 
 #: Separators that Python's white space has and the tokenizers' pattern \s lacks.
 ODD_SPACE = re.compile("[\x1c-\x1f]")
+#: A comma or full stop that ends a word is a token of its own, so it can be cut off.
+ENDS_WORD = re.compile(r"(?<=[^\W_])[.,](?=\s)")
 WITH_SPACE_BEFORE = re.compile(r"\s*\S+|\s+")
 MOST_PIECES = 1_000_000
 
@@ -57,7 +60,7 @@ class PieceEncoder:
     def pieces(self, text: str) -> list[str]:
         if ODD_SPACE.search(text):
             return [text]
-        return text.split() if self.drops_space else WITH_SPACE_BEFORE.findall(text)
+        return ENDS_WORD.sub(r" \g<0>", text).split() if self.drops_space else WITH_SPACE_BEFORE.findall(text)
 
     def _pieces_of(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Number of each piece of all texts in turn, and the count of pieces of each text."""
@@ -66,6 +69,15 @@ class PieceEncoder:
             self.known = Numbered(islice(self.known.items(), half))
             self.starts = self.starts[: half + 1]
             self.ids = self.ids[: self.starts[-1]]
+        collects = gc.isenabled()
+        gc.disable()  # nothing here makes cycles, and scanning the many new lists costs a tenth of the time
+        try:
+            return self._numbered(texts)
+        finally:
+            if collects:
+                gc.enable()
+
+    def _numbered(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         split = [self.pieces(t) for t in texts]
         counts = np.fromiter(map(len, split), np.int64, len(split))
         numbers = np.fromiter(map(self.known.__getitem__, chain.from_iterable(split)), np.int64, int(counts.sum()))
