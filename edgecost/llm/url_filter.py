@@ -64,13 +64,15 @@ def template_purity(rows: DataFrame, weight: float) -> DataFrame:
 
     Sibling templates whose shares don't differ significantly (two standard
     errors) are merged and share their counts. A merged branch leans towards its
-    host's share, and that towards the share of all pages, by `weight` pages.
+    host's share, and that towards the share of all pages, a half at most, by
+    `weight` pages.
     """
     blocked, labelled = F.col("label") == "block", F.col("label").isNotNull()
     leaves = rows.groupBy("host", "template").agg(
         F.count_if(labelled).alias("n"), F.count_if(blocked).alias("bad")
     )
-    overall = leaves.agg((F.sum("bad") / F.greatest(F.sum("n"), F.lit(1))).alias("overall"))
+    # hosts without labelled pages aren't blocked for what others do
+    overall = leaves.agg(F.least(F.lit(0.5), F.sum("bad") / F.greatest(F.sum("n"), F.lit(1))).alias("overall"))
     hosts = (
         leaves.groupBy("host")
         .agg(F.sum("n").alias("host_n"), F.sum("bad").alias("host_bad"))
