@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from edgecost.functions.parsing import is_feasible, tile_area_strict, to_number
 from edgecost.operators import features, regressors, splits
+from edgecost.operators import trees as grown_trees
 from edgecost.operators.cohorts import Cohort
 from edgecost.operators.regressors import FEATURES, LABEL, ModelSpec
 from edgecost.schema import CATEGORICAL, MODEL_SEEDS, NUMERIC_FEATURES, RAW_COLUMNS, TARGETS
@@ -157,12 +158,15 @@ def score_catalogue(
 
     parts: list[DataFrame] = []
 
-    def long_rows(scored: DataFrame, entries: Sequence[tuple[str, int, str]]) -> DataFrame:
-        """One row per scored row and (model, seed, prediction column) entry, in one projection."""
+    def long_rows(scored: DataFrame, entries: Sequence[tuple[str, int | None, str]]) -> DataFrame:
+        """One row per scored row and (model, seed, prediction column) entry, in one projection.
+
+        Without a seed in the entry the scored rows have their own.
+        """
         cells = F.explode(
             F.array(
                 *[
-                    F.struct(F.lit(m).alias("model"), F.lit(int(sd)).alias("seed"), F.col(c).cast("double").alias("p"))
+                    F.struct(F.lit(m).alias("model"), (F.col("seed") if sd is None else F.lit(int(sd))).alias("seed"), F.col(c).cast("double").alias("p"))
                     for m, sd, c in entries
                 ]
             )
@@ -171,6 +175,17 @@ def score_catalogue(
             "_e.model", "_e.seed", "run_id", "split", "y_true", F.col("_e.p").alias("y_pred")
         )
 
+    depths = sorted({regressors.tree_depth(s) for s in trees})
+    sizes = sorted({s.trees or 1 for s in forests})
+    if (trees or forests) and grown_trees.count_cells(frame) <= grown_trees.MOST_CELLS:
+        if trees:
+            scored = grown_trees.tree_predictions(frame, depths)
+            parts.append(long_rows(scored, [(s.model, sd, f"dt_{regressors.tree_depth(s)}") for s in trees for sd in seeds]))
+        if forests:
+            scored = grown_trees.forest_predictions(frame, sizes, seeds)
+            parts.append(long_rows(scored, [(s.model, None, f"rf_{s.trees or 1}") for s in forests]))
+        trees, forests = [], []  # more distinct vectors than a task can hold are left to Spark's own trees
+
     tasks = []
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
         # Forests take longest, so they start first, one fit per seed.
@@ -178,7 +193,7 @@ def score_catalogue(
             largest = max(s.trees or 1 for s in forests)
             for seed in seeds:
                 tasks.append(("forest", seed, pool.submit(regressors.fit_forest, train, largest, seed)))
-        for depth in sorted({regressors.tree_depth(s) for s in trees}):
+        for depth in depths if trees else []:
             tasks.append(("tree", depth, pool.submit(regressors.fit_tree, train, depth, 0)))
         if linear:
             tasks.append(("linear", None, pool.submit(_fit_linear_family, frame, linear)))
@@ -198,7 +213,6 @@ def score_catalogue(
             entries = [(s.model, sd, regressors.PREDICTION) for s in trees if regressors.tree_depth(s) == key for sd in seeds]
             parts.append(long_rows(scored, entries))
         elif kind == "forest":
-            sizes = sorted({s.trees or 1 for s in forests})
             # The prefix means are written out before they are stacked into long rows:
             # it keeps hundreds of tree expressions out of the plans built on them.
             scored = regressors.forest_prefix_predictions(res, frame, sizes, keep).checkpoint(eager=True)
