@@ -141,7 +141,7 @@ def score_catalogue(
     prepared: Prepared,
     specs: Sequence[ModelSpec],
     seeds: Sequence[int] = MODEL_SEEDS,
-    parallelism: int = 4,
+    parallelism: int = 8,
     epochs: int = 50,
 ) -> DataFrame:
     """Fit every model of ``specs`` with every seed on the Train rows; score every row.
@@ -200,10 +200,12 @@ def score_catalogue(
         if nets:
             first = frame.select(FEATURES).first()
             n_in = first[FEATURES].size if first is not None else 0
-            init = {(s.model, seed): regressors.init_network(n_in, s.hidden, seed) for s in nets for seed in seeds}
-            tasks.append(("mlp", None, pool.submit(regressors.train_networks, train, init, epochs)))
+            for s in nets:
+                init = {(s.model, seed): regressors.init_network(n_in, s.hidden, seed) for seed in seeds}
+                tasks.append(("mlp", None, pool.submit(regressors.train_networks, train, init, epochs)))
         results = [(kind, key, f.result()) for kind, key, f in tasks]
 
+    networks: dict[tuple[str, int], regressors.Network] = {}
     for kind, key, res in results:
         if kind == "linear":
             scored = frame.select(*keep, *[expr.alias(f"_p_{m}") for m, expr in res.items()])
@@ -218,10 +220,11 @@ def score_catalogue(
             scored = regressors.forest_prefix_predictions(res, frame, sizes, keep).checkpoint(eager=True)
             parts.append(long_rows(scored, [(s.model, key, f"rf_{s.trees or 1}") for s in forests]))
         elif kind == "mlp":
-            state, _ = res
-            named = {f"_n_{i}": state[k] for i, k in enumerate(sorted(state))}
-            scored = regressors.network_predictions(frame, named, keep)
-            parts.append(long_rows(scored, [(k[0], k[1], f"_n_{i}") for i, k in enumerate(sorted(state))]))
+            networks |= res[0]
+    if networks:
+        named = {f"_n_{i}": networks[k] for i, k in enumerate(sorted(networks))}
+        scored = regressors.network_predictions(frame, named, keep)
+        parts.append(long_rows(scored, [(k[0], k[1], f"_n_{i}") for i, k in enumerate(sorted(networks))]))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

@@ -405,8 +405,8 @@ def train_networks(
     """Train every network of ``nets`` (keyed by model and seed) for ``epochs`` epochs.
 
     One Spark job per epoch trains all networks: each partition starts from the
-    current state, runs Adam over its own rows, and returns its state summed
-    with its row count as weight; Spark sums the states per network and cell.
+    current state, runs Adam over its own rows batch by batch, and returns its
+    state times its row count; the states of each network are then added up.
     Returns the trained networks and each network's training loss before the
     first and after every epoch, measured on the partitions' rows.
     """
@@ -420,7 +420,7 @@ def train_networks(
             T.StructField("n", T.DoubleType(), False),
             T.StructField("loss0", T.DoubleType(), False),
             T.StructField("loss1", T.DoubleType(), False),
-            T.StructField("s", T.ArrayType(T.DoubleType()), False),
+            T.StructField("s", T.BinaryType(), False),
         ]
     )
     for epoch in range(epochs):
@@ -430,40 +430,33 @@ def train_networks(
         def run(batches, snapshot=snapshot, seeds=seeds, epoch=epoch):
             from pyspark import TaskContext
 
-            frames = [b for b in batches if len(b)]
-            if not frames:
-                return
-            pdf = pd.concat(frames, ignore_index=True)
-            x = np.stack(pdf["x"].to_numpy())
-            y = pdf["y"].to_numpy(dtype=float)
-            part = TaskContext.get().partitionId()
-            for i, net in snapshot.items():
-                rng = np.random.default_rng([seeds[i], epoch, part])
-                before = relative_loss(network_forward(net.layers, net.params, x), y)
-                trained = adam_epoch(net, x, y, rng, batch)
-                after = relative_loss(network_forward(trained.layers, trained.params, x), y)
-                n = float(len(y))
-                s = np.concatenate([trained.params, trained.m, trained.v, [float(trained.t)]]) * n
+            part, n, now = TaskContext.get().partitionId(), 0, dict(snapshot)
+            rngs = {i: np.random.default_rng([seeds[i], epoch, part]) for i in now}
+            before, after = dict.fromkeys(now, 0.0), dict.fromkeys(now, 0.0)
+            for pdf in batches:
+                if not len(pdf):
+                    continue
+                x, y = np.stack(pdf["x"].to_numpy()), pdf["y"].to_numpy(dtype=float)
+                n += len(y)
+                for i, net in snapshot.items():
+                    now[i] = adam_epoch(now[i], x, y, rngs[i], batch)
+                    before[i] += len(y) * relative_loss(network_forward(net.layers, net.params, x), y)
+                    after[i] += len(y) * relative_loss(network_forward(net.layers, now[i].params, x), y)
+            if n:
+                cells = [np.concatenate([t.params, t.m, t.v, [float(t.t)]]) * n for t in now.values()]
                 yield pd.DataFrame(
-                    {"k": [i], "n": [n], "loss0": [before * n], "loss1": [after * n], "s": [s.tolist()]}
+                    {"k": list(now), "n": float(n), "loss0": before.values(), "loss1": after.values(), "s": [c.tobytes() for c in cells]}
                 )
 
-        parts = arr.mapInPandas(run, out_schema)
-        sums = parts.select("k", "n", "loss0", "loss1", F.posexplode("s").alias("i", "v")).groupBy("k", "i").agg(
-            F.sum("v").alias("v"), F.sum("n").alias("n"), F.sum("loss0").alias("loss0"), F.sum("loss1").alias("loss1")
-        )
-        rows = sums.collect()
-        by_key: dict[int, dict] = {}
-        for r in rows:
-            d = by_key.setdefault(r["k"], {"cells": {}, "n": r["n"], "loss0": r["loss0"], "loss1": r["loss1"]})
-            d["cells"][r["i"]] = r["v"]
-        for i, k in enumerate(keys):
-            d = by_key.get(i)
-            if d is None:
-                continue
-            net = state[k]
+        def add(parts: pd.DataFrame) -> pd.DataFrame:
+            total = parts[["n", "loss0", "loss1"]].sum()
+            s = sum(np.frombuffer(b) for b in parts["s"])
+            return pd.DataFrame({"k": parts["k"].iloc[:1], **total, "s": [s.tobytes()]})
+
+        for d in arr.mapInPandas(run, out_schema).groupBy("k").applyInPandas(add, out_schema).collect():
+            k = keys[d["k"]]
+            net, flat = state[k], np.frombuffer(d["s"]) / d["n"]
             size = len(net.params)
-            flat = np.array([d["cells"][j] for j in range(3 * size + 1)]) / d["n"]
             state[k] = Network(net.layers, flat[:size], flat[size : 2 * size], flat[2 * size : 3 * size], int(round(flat[-1])))
             if epoch == 0:
                 losses[k].append(d["loss0"] / d["n"])
