@@ -21,7 +21,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from edgecost.operators import cleaning, experiments, metrics, regressors
+from edgecost.operators import experiments, metrics, regressors
 from edgecost.operators.cohorts import GENERAL_ALL, Cohort, cohort_from_spec
 from edgecost.operators.experiments import Prepared
 from edgecost.operators.regressors import ModelSpec
@@ -51,8 +51,12 @@ def catalogue(spark: SparkSession, root: str, cohort_studies_only: bool = False)
 
 
 def distinct_runs(spark: SparkSession, root: str, checkpoint: bool = True) -> DataFrame:
-    """One row per run_id of the runs export, optionally written to the shared folder once."""
-    runs = cleaning.distinct_runs(tables.runs(spark, root))
+    """One row per run_id of the runs export, optionally written to the shared folder once.
+
+    Copies of a run are alike in every column, so whole rows are compared, without
+    the operators' long notes, which no model uses.
+    """
+    runs = tables.runs(spark, root).drop("notes").distinct()
     return runs.checkpoint(eager=True) if checkpoint else runs
 
 

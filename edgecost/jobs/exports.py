@@ -8,6 +8,8 @@ SQL over the same tables.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -347,7 +349,7 @@ FROM by_seed GROUP BY ALL
 """
 
 
-def depth_cap(spark: SparkSession, root: str, seeds: tuple[int, ...] = (0, 5, 10)) -> DataFrame:
+def depth_cap(spark: SparkSession, root: str) -> DataFrame:
     """Per experiment and seed: do the unlimited tree and the depth-30 tree predict alike?
 
     Reads the two tree columns of each seed straight from the wide exports.
@@ -356,9 +358,9 @@ def depth_cap(spark: SparkSession, root: str, seeds: tuple[int, ...] = (0, 5, 10
     present = set(wide.columns)
     target, cohort = reshape.experiment_of_file(F.col("source_file"))
     parts = []
-    for s in seeds:
+    for s in sorted(int(m[1]) for c in present if (m := re.fullmatch(r"p_dt_s(\d+)", c))):
         a, b = reshape.model_column_name("DT", s), reshape.model_column_name("DT30", s)
-        if a in present and b in present:
+        if b in present:
             parts.append(F.struct(F.lit(s).alias("seed"), F.col(a).alias("a"), F.col(b).alias("b")))
     pairs = wide.select(
         F.col("source_dir").alias("study"), cohort.alias("cohort"), target.alias("target"), "split",

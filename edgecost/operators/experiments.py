@@ -8,7 +8,8 @@ per task with the fixed split seed. The prepared frame is checkpointed to the
 shared folder, so every model fit reads it back instead of recomputing it and a
 lost executor only costs re-reading files.
 
-Fits run concurrently from a small thread pool: each fit is a series of Spark
+Trees and forests grow in one Spark job for all depths, sizes and seeds. Other
+fits run concurrently from a small thread pool: each fit is a series of Spark
 jobs over a small prepared frame, so several keep the cluster busy at once.
 """
 
@@ -91,7 +92,7 @@ class PreparedCohort:
 def prepare_cohort(runs: DataFrame, cohort: Cohort, checkpoint: bool = True) -> PreparedCohort:
     """Featurise and split one cohort for all targets. ``runs`` holds one row per run_id."""
     members = cohort.select(runs)
-    n, n_feasible, constant = pruning_profile(members)
+    n, n_feasible, constant = pruning_profile(members, [c for c in RAW_COLUMNS if c in members.columns])
     if n == 0 or n_feasible == 0:
         raise ExperimentError(f"cohort {cohort.study}/{cohort.name} has no runs to fit")
     dropped = set(constant) if cohort.prunes_columns else set()

@@ -10,7 +10,8 @@ Train rows with a non-null label and scores every row.
   system is solved. The support vector objective, with its absolute-residual
   loss, is minimised by iteratively reweighted least squares: each pass is one
   weighted Gram aggregate.
-* Trees and forests are ``pyspark.ml`` regressors. A tree with all features
+* Trees and forests over more distinct feature vectors than ``trees`` lets one
+  task hold are ``pyspark.ml`` regressors. A tree with all features
   and no bootstrap does not depend on its seed, so it is fitted once per depth.
   Forests of one seed are nested: the forest of k trees is the first k trees of
   the largest forest of that seed, the way a forest grown tree by tree is.
