@@ -18,6 +18,7 @@ import numpy as np
 ODD_SPACE = re.compile("[\x1c-\x1f]")
 WITH_SPACE_BEFORE = re.compile(r"\s*\S+|\s+")
 MOST_PIECES = 1_000_000
+PIECES_AT_ONCE = 100
 
 _loaded: dict[str, PieceEncoder] = {}
 
@@ -81,12 +82,30 @@ class PieceEncoder:
         numbers = np.fromiter(map(self.known.__getitem__, chain.from_iterable(split)), np.int64, int(counts.sum()))
         new, self.known.new = self.known.new, []
         if new:
-            found = [e.ids for e in self.tokenizer.encode_batch_fast(new, add_special_tokens=False)]
-            ends = self.starts[-1] + np.cumsum(np.fromiter(map(len, found), np.int64, len(found)))
-            self.starts = np.concatenate([self.starts, ends])
-            self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(found), np.uint32)])
+            ids, lengths = self._joined(new) if self.drops_space else self._single(new)
+            self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum(lengths)])
+            self.ids = np.concatenate([self.ids, ids])
         return numbers, counts
 
+    def _single(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all pieces in turn and the count of ids of each, encoded one by one."""
+        found = [e.ids for e in self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
+        return np.fromiter(chain.from_iterable(found), np.uint32), np.fromiter(map(len, found), np.int64, len(found))
+
+    def _joined(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The same for pieces without white space, encoded many at once in less than half the time.
+
+        A token belongs to the piece in which it begins.
+        """
+        groups = [pieces[i : i + PIECES_AT_ONCE] for i in range(0, len(pieces), PIECES_AT_ONCE)]
+        found = self.tokenizer.encode_batch([" ".join(g) for g in groups], add_special_tokens=False)
+        ids = [e.ids for e in found]
+        begins = np.cumsum([0, *(len(p) + 1 for p in pieces)])
+        at = np.fromiter((begin for e in found for begin, _ in e.offsets), np.int64)
+        at += np.repeat(begins[:-1:PIECES_AT_ONCE], [len(i) for i in ids])
+        of_piece = np.searchsorted(begins, at, "right") - 1
+        return np.fromiter(chain.from_iterable(ids), np.uint32), np.bincount(of_piece, minlength=len(pieces))
+
     def counts(self, texts: list[str]) -> np.ndarray:
         """Number of tokens of each text."""
         piece, per_text = self._pieces_of(texts)
