@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from edgecost.functions.parsing import is_feasible, tile_area_strict
-from edgecost.operators import cleaning, cohorts, features, profiling, splits
+from edgecost.operators import cleaning, cohorts, features, profiling, splits, trade_offs
 from edgecost.schema import CATEGORICAL, NUMERIC_FEATURES, PLATFORM_STUDY, RAW_COLUMNS
 from edgecost.sources import ingest, tables
 from edgecost.session import work_dir
@@ -471,3 +471,33 @@ RESENT_RUN_REPORT_SQL = f"""
 SELECT run_id, count(*) AS n_copies, count(DISTINCT ROW({", ".join(RAW_COLUMNS)})) = 1 AS identical
 FROM bench_runs GROUP BY run_id HAVING count(*) > 1
 """
+
+
+def task_trade_offs(spark: SparkSession, root: str) -> DataFrame:
+    """Per AI task, the configurations that no other beats in speed, power and accuracy together."""
+    return trade_offs.trade_off_front(trade_offs.configuration_medians(distinct_runs(spark, root)))
+
+
+def _lower_median(column: str) -> str:
+    return f"list_sort(list({column}) FILTER ({column} IS NOT NULL))[(count({column}) + 1) // 2]"
+
+
+TASK_TRADE_OFFS_SQL = f"""
+WITH {_RUNS_CTE},
+typed AS (
+  SELECT {", ".join(trade_offs.CONFIGURATION)},
+         {_num("inference_time")} AS t, {_num("power_consumption")} AS p, {_num("quality")} AS q
+  FROM feasible WHERE ai_task IS NOT NULL
+),
+rated AS (
+  SELECT {", ".join(trade_offs.CONFIGURATION)}, count(*) AS n_runs, {_lower_median("t")} AS inference_time,
+         {_lower_median("p")} AS power_consumption, {_lower_median("q")} AS quality
+  FROM typed WHERE t IS NOT NULL AND p IS NOT NULL GROUP BY ALL HAVING count(q) > 0
+)
+SELECT * FROM rated a WHERE NOT EXISTS (
+  SELECT 1 FROM rated b
+  WHERE b.ai_task = a.ai_task AND b.inference_time <= a.inference_time
+    AND b.power_consumption <= a.power_consumption AND b.quality >= a.quality
+    AND (b.inference_time < a.inference_time OR b.power_consumption < a.power_consumption OR b.quality > a.quality)
+)
+"""

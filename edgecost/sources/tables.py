@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from edgecost.schema import RUNS_TEXT_SCHEMA
+from edgecost.sources.delimited import read_runs_files
 
 RUNS = "bench_runs"
 EXPORTS = "pred_exports"
@@ -29,17 +30,10 @@ def scan_runs(spark: SparkSession, path: str) -> DataFrame:
 
     Every measured column stays text, exactly as exported; nothing is inferred.
     A path ending in ``.csv`` (or a folder of CSV parts named so) is read as CSV
-    with a header; anything else as Parquet.
+    whose header names the columns; anything else as Parquet.
     """
     if path.rstrip("/").endswith(".csv"):
-        return (
-            spark.read.schema(RUNS_TEXT_SCHEMA)
-            .option("header", True)
-            .option("mode", "FAILFAST")
-            .option("multiLine", True)
-            .option("escape", '"')
-            .csv(path)
-        )
+        return read_runs_files(spark, path)
     return spark.read.schema(RUNS_TEXT_SCHEMA).parquet(path)
 
 

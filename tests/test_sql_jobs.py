@@ -33,6 +33,7 @@ PAIRS = [
     (runs.failure_rates, runs.FAILURE_RATE_BY_CONFIG_SQL),
     (runs.mean_costs_by_board, runs.MEAN_TARGETS_BY_BOARD_SQL),
     (runs.resent_runs, runs.RESENT_RUN_REPORT_SQL),
+    (runs.task_trade_offs, runs.TASK_TRADE_OFFS_SQL),
     (exports.long_predictions, exports.PREDICTIONS_LONG_SQL),
     (exports.model_keys, exports.PARSE_MODEL_KEY_SQL),
     (exports.test_rows, exports.FILTER_TEST_ROWS_SQL),
