@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from edgecost.llm.components import connected_components
 from edgecost.llm.decontamination import contaminated
 from edgecost.llm.fingerprints import compare_with_edited
-from edgecost.llm.line_dedup import without_repeated_lines
+from edgecost.llm.line_dedup import alike, one_character_words, without_repeated_lines
 from edgecost.llm.near_duplicates import near_duplicates
 from edgecost.llm.packing import pack_documents
 from edgecost.llm.personal_data import find_personal_data
@@ -76,6 +76,16 @@ def test_lines_keep_first_occurrence(spark):
     assert {r["doc_id"]: r["text"] for r in found.collect()} == {0: " ".join(line), 1: own, 2: "", 3: "a b\na b"}
 
 
+def test_lines_at_the_least_similarity_are_alike(spark):
+    rng, rows = random.Random(9), []
+    for n in (5, 10, 15, 50):
+        line = words(rng, n)
+        rows += [(n, edits, " ".join(line), " ".join(["changed"] * edits + line[edits:])) for edits in (n // 5, n // 5 + 1)]
+    lines = spark.createDataFrame(rows, "n int, edits int, a string, b string")
+    found = lines.select("n", "edits", alike(one_character_words(F.col("a")), one_character_words(F.col("b")), 0.8).alias("alike"))
+    assert all(r["alike"] == (r["edits"] == r["n"] // 5) for r in found.collect())
+
+
 def test_near_duplicates_equal_brute_force(spark):
     rng, texts = random.Random(3), []
     for _ in range(12):
