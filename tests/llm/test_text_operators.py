@@ -86,6 +86,38 @@ def test_lines_at_the_least_similarity_are_alike(spark):
     assert all(r["alike"] == (r["edits"] == r["n"] // 5) for r in found.collect())
 
 
+def edits(a: list[str], b: list[str]) -> int:
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        last, row[0] = row[0], i
+        for j, y in enumerate(b, 1):
+            last, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, last + (x != y))
+    return row[-1]
+
+
+def test_similar_lines_equal_brute_force(spark):
+    rng, lines = random.Random(10), []
+    common = words(rng, 12)
+    for n in (5, 6, 9, 10, 14, 20, 30) * 3:
+        base = [rng.choice(common) if rng.random() < 0.5 else words(rng, 1)[0] for _ in range(n)]
+        for _ in range(6):
+            line = list(base)
+            for _ in range(rng.randint(0, n // 5 + 1)):
+                at = rng.randrange(len(line))
+                line[at : at + rng.randint(0, 1)] = words(rng, rng.randint(0, 1))
+            lines.append(line)
+    rng.shuffle(lines)
+    lines = [x for x in lines if len(x) > 4]
+    group = list(range(len(lines)))
+    for i, a in enumerate(lines):
+        for j, b in enumerate(lines[:i]):
+            if group[i] != group[j] and 5 * edits(a, b) <= max(len(a), len(b)):
+                low, high = sorted((group[i], group[j]))
+                group = [low if g == high else g for g in group]
+    found = without_repeated_lines(frame(spark, [" ".join(x) for x in lines])).collect()
+    assert {r["doc_id"] for r in found if r["text"]} == set(group)
+
+
 def test_near_duplicates_equal_brute_force(spark):
     rng, texts = random.Random(3), []
     for _ in range(12):
