@@ -127,6 +127,12 @@ def test_lines_unlike_the_hub_are_compared_with_each_other(spark):
     assert [{r["key"], r["other"]} for r in found] == [{1, 2}]
 
 
+def test_lines_without_spaces_between_words(spark):
+    texts = ["今天的天气非常好，我们去公园。", "今天的天气非常好,我们去花园", "明日は一日中 雨が降るでしょう", "明日は一日中雨が降るでしょう。", "你好"]  # made up
+    found = {r["doc_id"]: r["text"] for r in without_repeated_lines(frame(spark, [*texts, "你好"])).collect()}
+    assert [bool(found[i]) for i in range(6)] == [True, False, True, False, True, True]
+
+
 def test_near_duplicates_equal_brute_force(spark):
     rng, texts = random.Random(3), []
     for _ in range(12):
