@@ -10,7 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from edgecost.llm.decontamination import contaminated
+from edgecost.llm.embedding_duplicates import near_equal_vectors
+from edgecost.llm.fill_in_middle import fill_in_middle, restored
 from edgecost.llm.fingerprints import compare_with_edited
+from edgecost.llm.importance import draw_like_target
 from edgecost.llm.line_dedup import without_repeated_lines
 from edgecost.llm.near_duplicates import near_duplicates
 from edgecost.llm.packing import pack_documents
@@ -86,3 +89,26 @@ def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
 
 def duplicate_classes(spark: SparkSession, root: str) -> DataFrame:
     return near_duplicates(table(spark, root, "documents"))
+
+
+def near_equal_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    return near_equal_vectors(table(spark, root, "embeddings"))
+
+
+def benchmark_like_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Draw a tenth of the documents, favouring those that read like the benchmark."""
+    return draw_like_target(table(spark, root, "documents"), table(spark, root, "benchmark"))
+
+
+def infilling_texts(spark: SparkSession, root: str) -> DataFrame:
+    """Digests of the rearranged texts and of the originals restored from them."""
+    found = fill_in_middle(table(spark, root, "documents"))
+    return found.select(
+        "doc_id",
+        "n",
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(restored(F.col("output"), F.col("form")), 256).alias("restored_sha256"),
+    )
