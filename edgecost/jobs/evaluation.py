@@ -16,6 +16,8 @@ own partitions.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import replace
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -23,14 +25,17 @@ from pyspark.sql import functions as F
 
 from edgecost.operators import experiments, metrics, regressors
 from edgecost.operators.cohorts import GENERAL_ALL, Cohort, cohort_from_spec
-from edgecost.operators.experiments import Prepared
+from edgecost.operators.experiments import PreparedCohort
 from edgecost.operators.regressors import ModelSpec
-from edgecost.schema import GENERAL, MODEL_SEEDS, PLATFORM_STUDY, TASK_STUDY
+from edgecost.schema import CATEGORICAL, GENERAL, MODEL_SEEDS, NUMERIC_TEXT, PLATFORM_STUDY, TARGETS, TASK_STUDY
 from edgecost.session import work_dir
 from edgecost.sources import sinks, tables
 
 PERFORMANCE_COLUMNS = ("study", "cohort", "target", "model", "mse_test", "mae_test", "mape_test")
 
+# Cohorts of a grid that are prepared or fitted side by side.
+COHORTS_AT_ONCE = 3
+
 # Schemas of the three output tables; partition values are always read back as text.
 PREDICTIONS_SCHEMA = (
     "model string, seed int, run_id bigint, split string, y_true double, y_pred double, "
@@ -50,14 +55,13 @@ def catalogue(spark: SparkSession, root: str, cohort_studies_only: bool = False)
     return regressors.specs_from_catalog(cat.orderBy("catalogue_order").collect())
 
 
-def distinct_runs(spark: SparkSession, root: str, checkpoint: bool = True) -> DataFrame:
-    """One row per run_id of the runs export, optionally written to the shared folder once.
+def distinct_runs(spark: SparkSession, root: str, targets: Sequence[str] = TARGETS) -> DataFrame:
+    """One row per run_id of the runs export, with the columns that experiments on these targets need.
 
-    Copies of a run are alike in every column, so whole rows are compared, without
-    the operators' long notes, which no model uses.
+    Copies of a run are alike in every column.
     """
-    runs = tables.runs(spark, root).drop("notes").distinct()
-    return runs.checkpoint(eager=True) if checkpoint else runs
+    features = [*CATEGORICAL, "input_tile", *NUMERIC_TEXT]
+    return tables.runs(spark, root).select("run_id", "latency", *features, *[t.lower() for t in targets]).distinct()
 
 
 def _output_dir(spark: SparkSession, out_dir: str | None, purpose: str) -> str:
@@ -75,54 +79,51 @@ def _read_or_none(spark: SparkSession, path: str, schema: str) -> DataFrame | No
         return None
 
 
-def _experiment_filter(study: str, cohort: str, target: str):
-    return (F.col("study") == study) & (F.col("cohort") == cohort) & (F.col("target") == target)
+def _of_experiments(study: str, cohort: str, targets: Sequence[str]):
+    return (F.col("study") == study) & (F.col("cohort") == cohort) & F.col("target").isin(*[t.upper() for t in targets])
 
 
-def run_experiment(
+def run_experiments(
     spark: SparkSession,
-    prepared: Prepared,
+    prepared: PreparedCohort,
+    targets: Sequence[str],
     specs: Sequence[ModelSpec],
     out_dir: str,
     seeds: Sequence[int] = MODEL_SEEDS,
 ) -> DataFrame:
-    """Fit, write predictions, then performance, then the completion mark; return performance."""
-    long = experiments.score_catalogue(prepared, specs, seeds)
-    preds = experiments.with_experiment(long, prepared)
+    """Fit a cohort's models for all targets; write predictions, then performance, then the completion marks."""
+    long = experiments.score_catalogue(prepared, targets, specs, seeds)
+    return _write_experiments(spark, experiments.with_experiment(long, prepared), prepared, targets, len(specs), out_dir)
+
+
+def _write_experiments(
+    spark: SparkSession, preds: DataFrame, prepared: PreparedCohort, targets: Sequence[str], n_models: int, out_dir: str
+) -> DataFrame:
+    mine = _of_experiments(prepared.study, prepared.cohort, targets)
     sinks.write_predictions(preds, f"{out_dir}/predictions")
-    written = _read(spark, f"{out_dir}/predictions", PREDICTIONS_SCHEMA).where(
-        _experiment_filter(prepared.study, prepared.cohort, prepared.target)
-    )
-    perf = metrics.performance(written).select(*PERFORMANCE_COLUMNS)
-    sinks.write_performance(perf, f"{out_dir}/performance")
-    mark = spark.createDataFrame(
-        [(len(specs), prepared.study, prepared.cohort, prepared.target)], COMPLETE_SCHEMA
-    )
-    sinks.write_partitioned(mark.coalesce(1), f"{out_dir}/complete")
-    return (
-        _read(spark, f"{out_dir}/performance", PERFORMANCE_SCHEMA)
-        .where(_experiment_filter(prepared.study, prepared.cohort, prepared.target))
-        .select(*PERFORMANCE_COLUMNS)
-    )
+    perf = metrics.performance(_read(spark, f"{out_dir}/predictions", PREDICTIONS_SCHEMA).where(mine))
+    sinks.write_performance(perf.select(*PERFORMANCE_COLUMNS), f"{out_dir}/performance")
+    marks = [(n_models, prepared.study, prepared.cohort, t.upper()) for t in targets]
+    sinks.write_partitioned(spark.createDataFrame(marks, COMPLETE_SCHEMA).coalesce(1), f"{out_dir}/complete")
+    return _read(spark, f"{out_dir}/performance", PERFORMANCE_SCHEMA).where(mine).select(*PERFORMANCE_COLUMNS)
 
 
 def evaluate(
     spark: SparkSession,
     root: str,
     cohort: Cohort,
-    target: str,
+    targets: Sequence[str],
     models: Sequence[str] | None = None,
     out_dir: str | None = None,
 ) -> DataFrame:
-    """One experiment: the general study fits the whole catalogue, reduced cohorts the
+    """One cohort's experiments: the general study fits the whole catalogue, reduced cohorts the
     tree and forest models; ``models`` narrows the catalogue to the named models."""
     specs = catalogue(spark, root, cohort_studies_only=cohort.study != GENERAL)
     if models is not None:
         wanted = set(models)
         specs = [s for s in specs if s.model in wanted]
-    runs = distinct_runs(spark, root)
-    prepared = experiments.prepare(runs, cohort, target)
-    return run_experiment(spark, prepared, specs, _output_dir(spark, out_dir, "experiment"))
+    prepared = experiments.prepare_cohort(distinct_runs(spark, root, targets), cohort, targets)
+    return run_experiments(spark, prepared, targets, specs, _output_dir(spark, out_dir, "experiment"))
 
 
 # --- the registered single experiments -----------------------------------------------------
@@ -130,45 +131,58 @@ def evaluate(
 
 def general_inference_time(spark: SparkSession, root: str, target: str = "INFERENCE_TIME") -> DataFrame:
     """All 28 catalogue models on every feasible run."""
-    return evaluate(spark, root, GENERAL_ALL, target)
+    return evaluate(spark, root, GENERAL_ALL, [target])
 
 
 def task_specific_inference_time(
     spark: SparkSession, root: str, task: str = "bodypose-estimation", target: str = "INFERENCE_TIME"
 ) -> DataFrame:
     """The 14 tree and forest models on one task's runs."""
-    return evaluate(spark, root, Cohort(TASK_STUDY, task, "task"), target)
+    return evaluate(spark, root, Cohort(TASK_STUDY, task, "task"), [target])
 
 
 def frequent_tasks_inference_time(
     spark: SparkSession, root: str, min_rows: int = 100, target: str = "INFERENCE_TIME"
 ) -> DataFrame:
     """The 14 tree and forest models on tasks with at least ``min_rows`` runs."""
-    return evaluate(spark, root, Cohort(TASK_STUDY, str(min_rows), "min_rows", min_rows), target)
+    return evaluate(spark, root, Cohort(TASK_STUDY, str(min_rows), "min_rows", min_rows), [target])
 
 
 def platform_specific_inference_time(
     spark: SparkSession, root: str, platform: str = "jetson-nano2", target: str = "INFERENCE_TIME"
 ) -> DataFrame:
     """The 14 tree and forest models on one board's runs."""
-    return evaluate(spark, root, Cohort(PLATFORM_STUDY, platform, "platform"), target)
+    return evaluate(spark, root, Cohort(PLATFORM_STUDY, platform, "platform"), [target])
 
 
 def frequent_platforms_inference_time(
     spark: SparkSession, root: str, min_rows: int = 300, target: str = "INFERENCE_TIME"
 ) -> DataFrame:
     """The 14 tree and forest models on boards with at least ``min_rows`` runs."""
-    return evaluate(spark, root, Cohort(PLATFORM_STUDY, str(min_rows), "min_rows", min_rows), target)
+    return evaluate(spark, root, Cohort(PLATFORM_STUDY, str(min_rows), "min_rows", min_rows), [target])
 
 
 def cpu_only_inference_time(spark: SparkSession, root: str, target: str = "INFERENCE_TIME") -> DataFrame:
     """The 14 tree and forest models on CPU-only boards without the ncnn engine."""
-    return evaluate(spark, root, Cohort(PLATFORM_STUDY, "cpu-only", "cpu_only"), target)
+    return evaluate(spark, root, Cohort(PLATFORM_STUDY, "cpu-only", "cpu_only"), [target])
+
+
+def all_general_targets(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """All 28 catalogue models for each of the eight targets, on one shared cohort and split.
+
+    ``left_out_runs`` tells how many runs lack a number for each target.
+    """
+    return evaluate(spark, root, GENERAL_ALL, [t.upper() for t in TARGETS], out_dir=out_dir)
+
+
+def left_out_runs(spark: SparkSession, root: str, cohort: Cohort = GENERAL_ALL) -> dict[str, int]:
+    """For each target, the cohort's feasible runs that have no number for it and are left out of its models."""
+    return experiments.prepare_cohort(distinct_runs(spark, root), cohort).left_out(TARGETS)
 
 
 def minimal_slice(spark: SparkSession, root: str) -> DataFrame:
     """A depth-5 tree on tasks with at least 100 runs, inference time: one performance row."""
-    return evaluate(spark, root, Cohort(TASK_STUDY, "100", "min_rows", 100), "INFERENCE_TIME", models=["DT5"])
+    return evaluate(spark, root, Cohort(TASK_STUDY, "100", "min_rows", 100), ["INFERENCE_TIME"], models=["DT5"])
 
 
 # --- the experiment grid ---------------------------------------------------------------------
@@ -196,28 +210,48 @@ def run_grid(
 ) -> DataFrame:
     """Run every grid experiment not yet complete under ``out_dir`` and return all performance rows.
 
-    The runs are read once and each cohort is prepared once, with all its targets'
-    label columns; an experiment is redone whole when it is not marked complete.
+    The runs are read once; each cohort is prepared once and its models are fitted for all its
+    unfinished targets together, a few cohorts at a time. An experiment is redone whole when it
+    is not marked complete. Thresholds that keep every task or board make cohorts of the same
+    runs; such a cohort takes over the predictions of the one with most models.
     """
     grid = grid_experiments(spark, root)
     done = completed_experiments(spark, out_dir)
     wanted = set(only) if only is not None else None
-    todo = [
-        (c, t)
-        for c, t in grid
-        if (c.study, c.name, t.upper()) not in done and (wanted is None or (c.study, c.name, t.upper()) in wanted)
-    ]
+    todo: dict[Cohort, list[str]] = {}
+    for c, t in grid:
+        key = (c.study, c.name, t.upper())
+        if key not in done and (wanted is None or key in wanted):
+            todo.setdefault(c, []).append(t.upper())
     if todo:
-        runs = distinct_runs(spark, root)
-        full = catalogue(spark, root)
-        reduced = [s for s in full if s.family in ("tree", "forest")]
-        prepared_cohorts: dict[tuple[str, str], experiments.PreparedCohort] = {}
-        for cohort, target in todo:
-            key = (cohort.study, cohort.name)
-            if key not in prepared_cohorts:
-                prepared_cohorts[key] = experiments.prepare_cohort(runs, cohort)
-            specs = full if cohort.study == GENERAL else reduced
-            run_experiment(spark, prepared_cohorts[key].for_target(target), specs, out_dir)
+        runs = distinct_runs(spark, root).checkpoint(eager=True)
+        specs = {GENERAL: catalogue(spark, root)}
+        specs |= dict.fromkeys((TASK_STUDY, PLATFORM_STUDY), catalogue(spark, root, cohort_studies_only=True))
+
+        def prepare(cohort: Cohort) -> tuple[tuple, PreparedCohort]:
+            prepared = experiments.prepare_cohort(runs, cohort)
+            return prepared.fingerprint(), prepared
+
+        def fit(alike: list[PreparedCohort]) -> None:
+            """Fit the first of some equal cohorts, and others only where it lacks a target or model."""
+            first, *others = sorted(alike, key=lambda p: (-len(specs[p.study]), -len(targets[p.study, p.cohort])))
+            run_experiments(spark, first, targets[first.study, first.cohort], specs[first.study], out_dir)
+            for prepared in others:
+                mine, models = targets[prepared.study, prepared.cohort], [s.model for s in specs[prepared.study]]
+                if set(mine) <= set(targets[first.study, first.cohort]) and set(models) <= {s.model for s in specs[first.study]}:
+                    known = _read(spark, f"{out_dir}/predictions", PREDICTIONS_SCHEMA)
+                    known = known.where(_of_experiments(first.study, first.cohort, mine) & F.col("model").isin(*models))
+                    known = experiments.with_experiment(known.drop("study", "cohort"), prepared)
+                    _write_experiments(spark, known, prepared, mine, len(models), out_dir)
+                else:
+                    run_experiments(spark, prepared, mine, specs[prepared.study], out_dir)
+
+        targets = {(c.study, c.name): t for c, t in todo.items()}
+        with ThreadPoolExecutor(max_workers=COHORTS_AT_ONCE) as pool:
+            alike: dict[tuple, list[PreparedCohort]] = {}
+            for fingerprint, prepared in pool.map(prepare, todo):
+                alike.setdefault(fingerprint, []).append(prepared)
+            list(pool.map(fit, alike.values()))
     perf = _read(spark, f"{out_dir}/performance", PERFORMANCE_SCHEMA).select(*PERFORMANCE_COLUMNS)
     keys = {(c.study, c.name, t.upper()) for c, t in grid}
     keep = F.struct("study", "cohort", "target").isin(*[F.struct(F.lit(a), F.lit(b), F.lit(c)) for a, b, c in keys])
@@ -239,14 +273,9 @@ def experiment_grid_resume(spark: SparkSession, root: str, out_dir: str | None =
 
 def general_model_sweep(spark: SparkSession, root: str, target: str = "INFERENCE_TIME") -> DataFrame:
     """Every catalogue model and seed on the general cohort: model, seed, run_id, split, y_true, y_pred."""
-    specs = catalogue(spark, root)
-    prepared = experiments.prepare(distinct_runs(spark, root), GENERAL_ALL, target)
-    long = experiments.score_catalogue(prepared, specs, MODEL_SEEDS)
-    path = f"{work_dir(spark, 'sweep')}/predictions"
-    long.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path).select(
-        "model", F.col("seed").cast("int").alias("seed"), "run_id", "split", "y_true", "y_pred"
-    )
+    prepared = experiments.prepare_cohort(distinct_runs(spark, root, [target]), GENERAL_ALL, [target])
+    long = experiments.score_catalogue(prepared, [target], catalogue(spark, root), MODEL_SEEDS)
+    return long.select("model", "seed", "run_id", "split", "y_true", "y_pred")
 
 
 def predict_all_general(
@@ -256,18 +285,15 @@ def predict_all_general(
     specs = [s for s in catalogue(spark, root) if s.model == model]
     if not specs:
         raise ValueError(f"model {model!r} is not in the catalogue")
-    prepared = experiments.prepare(distinct_runs(spark, root), GENERAL_ALL, target)
-    long = experiments.score_catalogue(prepared, specs, [seed])
-    return long.select("run_id", "split", "y_true", "y_pred")
+    prepared = experiments.prepare_cohort(distinct_runs(spark, root, [target]), GENERAL_ALL, [target])
+    return experiments.score_catalogue(prepared, [target], specs, [seed]).select("run_id", "split", "y_true", "y_pred")
 
 
-def _fit_all_runs(spark: SparkSession, root: str, spec: ModelSpec, seed: int) -> DataFrame:
+def _fit_all_runs(spark: SparkSession, root: str, spec: ModelSpec, seed: int, target: str = "INFERENCE_TIME") -> DataFrame:
     """Fit on every feasible run of the general cohort (no hold-out) and score them."""
-    prepared = experiments.prepare(distinct_runs(spark, root), GENERAL_ALL, "INFERENCE_TIME")
-    everything = prepared.frame.withColumn("split", F.lit("Train"))
-    whole = Prepared(prepared.study, prepared.cohort, prepared.target, everything, prepared.categorical, prepared.numeric)
-    long = experiments.score_catalogue(whole, [spec], [seed])
-    return long.select("run_id", "y_true", "y_pred")
+    prepared = experiments.prepare_cohort(distinct_runs(spark, root, [target]), GENERAL_ALL, [target])
+    whole = replace(prepared, frame=prepared.frame.withColumn("split", F.lit("Train")))
+    return experiments.score_catalogue(whole, [target], [spec], [seed]).select("run_id", "y_true", "y_pred")
 
 
 def fitted_linear(spark: SparkSession, root: str) -> DataFrame:

@@ -1,16 +1,15 @@
-"""Experiments: prepare a cohort for one target, fit catalogue models, score every run.
+"""Experiments: prepare a cohort, fit catalogue models for its targets, score every run.
 
-An experiment is a (study, cohort, target) triple. Its preparation follows a
-fixed order: select the cohort's distinct runs (failed ones included), drop the
+An experiment is a (study, cohort, target) triple. A cohort is prepared once for all its
+targets, in a fixed order: select its distinct runs (failed ones included), drop the
 raw columns that are constant and non-null over them (reduced cohorts only),
 drop failed runs, encode the features over the remaining runs, and split them
 per task with the fixed split seed. The prepared frame is checkpointed to the
 shared folder, so every model fit reads it back instead of recomputing it and a
 lost executor only costs re-reading files.
 
-Trees and forests grow in one Spark job for all depths, sizes and seeds. Other
-fits run concurrently from a small thread pool: each fit is a series of Spark
-jobs over a small prepared frame, so several keep the cluster busy at once.
+Each family of models is fitted for all targets, seeds and sizes together. The families
+run side by side from a few threads, since their many small Spark jobs leave room.
 """
 
 from __future__ import annotations
@@ -18,15 +17,16 @@ from __future__ import annotations
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from edgecost.functions.parsing import is_feasible, tile_area_strict, to_number
-from edgecost.operators import features, regressors, splits
+from edgecost.operators import features, networks, regressors, splits
 from edgecost.operators import trees as grown_trees
 from edgecost.operators.cohorts import Cohort
-from edgecost.operators.regressors import FEATURES, LABEL, ModelSpec
+from edgecost.operators.regressors import FEATURES, ModelSpec
 from edgecost.schema import CATEGORICAL, MODEL_SEEDS, NUMERIC_FEATURES, RAW_COLUMNS, TARGETS
 
 # Raw column each numeric feature is computed from.
@@ -37,18 +37,6 @@ class ExperimentError(ValueError):
     """An experiment that cannot run: empty cohort or a pruned target."""
 
 
-@dataclass
-class Prepared:
-    """A featurised, split cohort: run_id, split, label, features."""
-
-    study: str
-    cohort: str
-    target: str
-    frame: DataFrame
-    categorical: list[str]
-    numeric: list[str]
-
-
 def _target_column(target: str) -> str:
     col = target.lower()
     if col not in TARGETS:
@@ -69,30 +57,42 @@ def pruning_profile(members: DataFrame, columns: Sequence[str] = RAW_COLUMNS) ->
     return int(row["_n"]), int(row["_feasible"]), constant
 
 
-@dataclass
+@dataclass(frozen=True)
 class PreparedCohort:
-    """A cohort featurised and split once, with every target's label as a column."""
+    """A cohort encoded and split once: run_id, split, the feature vector and a label column for each target."""
 
     study: str
     cohort: str
     frame: DataFrame
-    dropped: set[str]
-    categorical: list[str]
-    numeric: list[str]
-
-    def for_target(self, target: str) -> Prepared:
-        """The experiment frame of one target: run_id, split, label, features."""
-        col = _target_column(target)
-        if col in self.dropped:
-            raise ExperimentError(f"target {target} is constant over cohort {self.study}/{self.cohort}")
-        frame = self.frame.select("run_id", "split", F.col(f"_y_{col}").alias(LABEL), FEATURES)
-        return Prepared(self.study, self.cohort, target.upper(), frame, self.categorical, self.numeric)
-
-
-def prepare_cohort(runs: DataFrame, cohort: Cohort, checkpoint: bool = True) -> PreparedCohort:
-    """Featurise and split one cohort for all targets. ``runs`` holds one row per run_id."""
-    members = cohort.select(runs)
-    n, n_feasible, constant = pruning_profile(members, [c for c in RAW_COLUMNS if c in members.columns])
+    dropped: frozenset[str]
+    categorical: tuple[str, ...]
+    numeric: tuple[str, ...]
+
+    def labels(self, targets: Sequence[str]) -> list[str]:
+        """The label columns of targets; a target that was pruned can't be fitted."""
+        columns = [_target_column(t) for t in targets]
+        for target, column in zip(targets, columns, strict=True):
+            if column in self.dropped:
+                raise ExperimentError(f"target {target} is constant over cohort {self.study}/{self.cohort}")
+        return columns
+
+    def left_out(self, targets: Sequence[str]) -> dict[str, int]:
+        """How many of the feasible runs have no number for each target, and so teach and test nothing there."""
+        missing = [F.count(F.when(F.col(c).isNull() | F.isnan(c), 1)) for c in self.labels(targets)]
+        return dict(zip(targets, self.frame.agg(*missing).first(), strict=True))
+
+    def fingerprint(self) -> tuple:
+        """Equal for cohorts that hold the same runs with the same split, features and labels."""
+        row = F.xxhash64(*sorted(self.frame.columns))
+        return (*sorted(self.dropped), *self.frame.agg(F.count("*"), F.bit_xor(row), F.bit_xor(F.xxhash64(row))).first())
+
+
+def prepare_cohort(runs: DataFrame, cohort: Cohort, targets: Sequence[str] = TARGETS) -> PreparedCohort:
+    """Encode and split one cohort, with labels for the given targets. ``runs`` holds one row per run_id."""
+    targets = [_target_column(t) for t in targets]
+    needed = [c for c in RAW_COLUMNS if c in {"run_id", "latency", *CATEGORICAL, *_SOURCE_COLUMN.values(), *targets}]
+    members = cohort.select(runs).select(*needed).checkpoint(eager=True)
+    n, n_feasible, constant = pruning_profile(members, needed)
     if n == 0 or n_feasible == 0:
         raise ExperimentError(f"cohort {cohort.study}/{cohort.name} has no runs to fit")
     dropped = set(constant) if cohort.prunes_columns else set()
@@ -103,140 +103,91 @@ def prepare_cohort(runs: DataFrame, cohort: Cohort, checkpoint: bool = True) ->
     for c in nums:
         src = _SOURCE_COLUMN[c]
         numeric.append((tile_area_strict(src) if c == "tile_area" else to_number(src)).alias(c))
-    labels = [to_number(t).alias(f"_y_{t}") for t in TARGETS if t not in dropped]
-    typed = feasible.select("run_id", F.col("ai_task").alias("_stratum"), *cats, *numeric, *labels)
+    labels = [to_number(t).alias(t) for t in targets if t not in dropped]
+    typed = feasible.select("run_id", F.col("ai_task").alias("_stratum"), *cats, *numeric, F.struct("run_id", *labels).alias("_labels"))
     singletons = "train" if cohort.singleton_strata_to_train else "test"
     split = splits.split_stratified(typed, ["_stratum"], singletons=singletons)
     encoder = features.fit_featurizer(typed, cats, nums)
-    frame = encoder.transform(split).select("run_id", "split", *[f"_y_{t}" for t in TARGETS if t not in dropped], FEATURES)
-    if checkpoint:
-        frame = frame.checkpoint(eager=True)
-    return PreparedCohort(cohort.study, cohort.name, frame, dropped, cats, nums)
-
-
-def prepare(runs: DataFrame, cohort: Cohort, target: str, checkpoint: bool = True) -> Prepared:
-    """Featurise and split one experiment's cohort for one target."""
-    _target_column(target)
-    return prepare_cohort(runs, cohort, checkpoint).for_target(target)
-
-
-def _fit_linear_family(prepared: DataFrame, specs: Sequence[ModelSpec]) -> dict[str, object]:
-    train = regressors.training_rows(prepared)
-    out = {}
-    families = {s.family for s in specs}
-    if families & {"linear", "ridge"}:
-        g, _ = regressors.gram_sums(train)
-        for s in specs:
-            if s.family == "linear":
-                out[s.model] = regressors.linear_prediction(regressors.solve_least_squares(g))
-            elif s.family == "ridge":
-                out[s.model] = regressors.linear_prediction(regressors.solve_ridge(g, 1.0))
-    for s in specs:
-        if s.family == "linear_svr":
-            theta, _ = regressors.fit_linear_svr(train, 1.0)
-            out[s.model] = regressors.linear_prediction(theta)
-    return out
+    frame = encoder.transform(split).select("split", FEATURES, "_labels.*").checkpoint(eager=True)
+    return PreparedCohort(cohort.study, cohort.name, frame, frozenset(dropped), tuple(cats), tuple(nums))
+
+
+def fitted_linear_family(frame: DataFrame, labels: Sequence[str], specs: Sequence[ModelSpec]) -> list[Column]:
+    """Predictions of each linear model in turn, for each label."""
+    g, _ = regressors.gram_sums(frame, labels)
+    solve = {
+        "linear": lambda: [regressors.solve_least_squares(m) for m in g],
+        "ridge": lambda: [regressors.solve_ridge(m, 1.0) for m in g],
+        "linear_svr": lambda: regressors.fit_linear_svr(frame, labels, 1.0)[0],
+    }
+    return [regressors.linear_prediction(theta) for s in specs for theta in solve[s.family]()]
+
+
+def _long(scored: DataFrame, targets: Sequence[str], labels: Sequence[str], entries: Sequence[tuple[int | None, str, int]]) -> DataFrame:
+    """One row for each run and entry (target, model, seed) of its predictions `p`, in the same order.
+
+    The rows of `scored` have the number of their target themselves if the entries have none.
+    """
+    known = F.array(*[F.struct(F.lit(t).cast("int").alias("t"), F.lit(m).alias("m"), F.lit(int(s)).alias("s")) for t, m, s in entries])
+    own = F.col("target") if entries[0][0] is None else F.lit(None).cast("int")
+    y = F.array(*[F.col(c) for c in labels])
+    rows = scored.select("run_id", "split", own.alias("own"), y.alias("y"), F.posexplode("p").alias("i", "y_pred"))
+    rows = rows.withColumn("e", F.element_at(known, F.col("i") + 1)).withColumn("t", F.coalesce("own", "e.t") + 1)
+    names = F.array(*[F.lit(t.upper()) for t in targets])
+    return rows.select(
+        F.element_at(names, F.col("t")).alias("target"),
+        F.col("e.m").alias("model"),
+        F.col("e.s").alias("seed"),
+        "run_id",
+        "split",
+        F.element_at("y", F.col("t")).alias("y_true"),
+        "y_pred",
+    )
 
 
 def score_catalogue(
-    prepared: Prepared,
+    prepared: PreparedCohort,
+    targets: Sequence[str],
     specs: Sequence[ModelSpec],
     seeds: Sequence[int] = MODEL_SEEDS,
-    parallelism: int = 8,
     epochs: int = 50,
 ) -> DataFrame:
-    """Fit every model of ``specs`` with every seed on the Train rows; score every row.
+    """Fit every model of ``specs`` with every seed for every target on the Train rows; score every row.
 
-    Returns the long predictions: model, seed, run_id, split, y_true, y_pred.
+    Returns the long predictions: target, model, seed, run_id, split, y_true, y_pred.
     """
-    frame = prepared.frame
-    train = regressors.training_rows(frame)
-    keep = ["run_id", "split", LABEL]
+    frame, labels = prepared.frame, prepared.labels(targets)
     linear = [s for s in specs if s.family in ("linear", "ridge", "linear_svr")]
-    trees = [s for s in specs if s.family == "tree"]
-    forests = [s for s in specs if s.family == "forest"]
-    nets = [s for s in specs if s.family == "mlp"]
-
-    parts: list[DataFrame] = []
-
-    def long_rows(scored: DataFrame, entries: Sequence[tuple[str, int | None, str]]) -> DataFrame:
-        """One row per scored row and (model, seed, prediction column) entry, in one projection.
-
-        Without a seed in the entry the scored rows have their own.
-        """
-        cells = F.explode(
-            F.array(
-                *[
-                    F.struct(F.lit(m).alias("model"), (F.col("seed") if sd is None else F.lit(int(sd))).alias("seed"), F.col(c).cast("double").alias("p"))
-                    for m, sd, c in entries
-                ]
-            )
-        )
-        return scored.select("run_id", "split", F.col(LABEL).alias("y_true"), cells.alias("_e")).select(
-            "_e.model", "_e.seed", "run_id", "split", "y_true", F.col("_e.p").alias("y_pred")
-        )
-
-    depths = sorted({regressors.tree_depth(s) for s in trees})
-    sizes = sorted({s.trees or 1 for s in forests})
-    if (trees or forests) and grown_trees.count_cells(frame) <= grown_trees.MOST_CELLS:
-        if trees:
-            scored = grown_trees.tree_predictions(frame, depths)
-            parts.append(long_rows(scored, [(s.model, sd, f"dt_{regressors.tree_depth(s)}") for s in trees for sd in seeds]))
-        if forests:
-            scored = grown_trees.forest_predictions(frame, sizes, seeds)
-            parts.append(long_rows(scored, [(s.model, None, f"rf_{s.trees or 1}") for s in forests]))
-        trees, forests = [], []  # more distinct vectors than a task can hold are left to Spark's own trees
-
-    tasks = []
-    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        # Forests take longest, so they start first, one fit per seed.
-        if forests:
-            largest = max(s.trees or 1 for s in forests)
-            for seed in seeds:
-                tasks.append(("forest", seed, pool.submit(regressors.fit_forest, train, largest, seed)))
-        for depth in depths if trees else []:
-            tasks.append(("tree", depth, pool.submit(regressors.fit_tree, train, depth, 0)))
-        if linear:
-            tasks.append(("linear", None, pool.submit(_fit_linear_family, frame, linear)))
-        if nets:
-            first = frame.select(FEATURES).first()
-            n_in = first[FEATURES].size if first is not None else 0
-            for s in nets:
-                init = {(s.model, seed): regressors.init_network(n_in, s.hidden, seed) for seed in seeds}
-                tasks.append(("mlp", None, pool.submit(regressors.train_networks, train, init, epochs)))
-        results = [(kind, key, f.result()) for kind, key, f in tasks]
-
-    networks: dict[tuple[str, int], regressors.Network] = {}
-    for kind, key, res in results:
-        if kind == "linear":
-            scored = frame.select(*keep, *[expr.alias(f"_p_{m}") for m, expr in res.items()])
-            parts.append(long_rows(scored, [(m, sd, f"_p_{m}") for m in res for sd in seeds]))
-        elif kind == "tree":
-            scored = res.transform(frame).select(*keep, regressors.PREDICTION)
-            entries = [(s.model, sd, regressors.PREDICTION) for s in trees if regressors.tree_depth(s) == key for sd in seeds]
-            parts.append(long_rows(scored, entries))
-        elif kind == "forest":
-            # The prefix means are written out before they are stacked into long rows:
-            # it keeps hundreds of tree expressions out of the plans built on them.
-            scored = regressors.forest_prefix_predictions(res, frame, sizes, keep).checkpoint(eager=True)
-            parts.append(long_rows(scored, [(s.model, key, f"rf_{s.trees or 1}") for s in forests]))
-        elif kind == "mlp":
-            networks |= res[0]
-    if networks:
-        named = {f"_n_{i}": networks[k] for i, k in enumerate(sorted(networks))}
-        scored = regressors.network_predictions(frame, named, keep)
-        parts.append(long_rows(scored, [(k[0], k[1], f"_n_{i}") for i, k in enumerate(sorted(networks))]))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
-def with_experiment(long: DataFrame, prepared: Prepared) -> DataFrame:
-    """Prefix long predictions with the experiment's study, cohort and target."""
-    return long.select(
-        F.lit(prepared.study).alias("study"),
-        F.lit(prepared.cohort).alias("cohort"),
-        F.lit(prepared.target).alias("target"),
-        *long.columns,
-    )
+    single, forests, nets = ([s for s in specs if s.family == f] for f in ("tree", "forest", "mlp"))
+    each = range(len(labels))
+
+    def lines() -> DataFrame:
+        p = F.array(*fitted_linear_family(frame, labels, linear))
+        scored = frame.withColumn("p", F.flatten(F.array_repeat(p, len(seeds))))
+        return _long(scored, targets, labels, [(t, s.model, seed) for seed in seeds for s in linear for t in each])
+
+    def trees() -> DataFrame:
+        depths, sizes = sorted({regressors.tree_depth(s) for s in single}), sorted({s.trees or 1 for s in forests})
+        found = grown_trees.fitted(frame, labels, depths, sizes, seeds).checkpoint(eager=True)
+        entries = [(None, s.model, seed) for s in [*single, *forests] for seed in seeds]
+        columns = [f"dt_{regressors.tree_depth(s)}" for s in single for _ in seeds]
+        columns += [f"rf_{s.trees or 1}_s{seed}" for s in forests for seed in seeds]
+        scored = grown_trees.with_cell(frame).join(found, "cell").withColumn("p", F.array(*columns))
+        return _long(scored, targets, labels, entries)
+
+    def dense() -> DataFrame:
+        stacks = [(s.hidden, seed) for s in sorted(nets, key=lambda s: -sum(s.hidden)) for seed in seeds]
+        model = {s.hidden: s.model for s in nets}
+        found, _ = networks.train_networks(frame, labels, stacks, epochs)
+        scored = networks.network_predictions(frame, found, ["run_id", "split", *labels])
+        return _long(scored, targets, labels, [(t, model[hidden], seed) for hidden, seed in found for t in each])
+
+    wanted = [fit for fit, some in ((lines, linear), (dense, nets), (trees, single or forests)) if some]
+    with ThreadPoolExecutor(max_workers=len(wanted)) as pool:
+        parts = [f.result() for f in [pool.submit(fit) for fit in wanted]]
+    return reduce(DataFrame.unionByName, parts)
+
+
+def with_experiment(long: DataFrame, prepared: PreparedCohort) -> DataFrame:
+    """Prefix long predictions with the experiments' study and cohort."""
+    return long.select(F.lit(prepared.study).alias("study"), F.lit(prepared.cohort).alias("cohort"), *long.columns)

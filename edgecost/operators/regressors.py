@@ -1,43 +1,33 @@
-"""The regressors of the model catalogue, fitted on a prepared experiment frame.
-
-A prepared frame holds one row per cohort run: run_id, split ('Train' or
-'Test'), label and the assembled feature vector. Every fit learns from the
-Train rows with a non-null label and scores every row.
-
-* Linear least squares, ridge and linear support vector regression are solved
-  from the augmented Gram matrix [x 1 y]'[x 1 y], summed over the rows in one
-  distributed aggregate; only the (p+2)^2 sums reach the driver, where a p x p
-  system is solved. The support vector objective, with its absolute-residual
-  loss, is minimised by iteratively reweighted least squares: each pass is one
-  weighted Gram aggregate.
-* Trees and forests over more distinct feature vectors than ``trees`` lets one
-  task hold are ``pyspark.ml`` regressors. A tree with all features
-  and no bootstrap does not depend on its seed, so it is fitted once per depth.
-  Forests of one seed are nested: the forest of k trees is the first k trees of
-  the largest forest of that seed, the way a forest grown tree by tree is.
-* Dense networks train data-parallel: every epoch each partition runs Adam
-  over its own shuffled batches from the current weights, and the weights (and
-  Adam moments) are averaged over partitions, weighted by their row counts.
-  All networks and seeds of one catalogue train in the same pass.
-
-Predictions of linear models are SQL expressions over the feature array, so
-scoring stays in generated JVM code.
+"""The model catalogue, and the regressors that Spark or a small linear system solves.
+
+A prepared frame holds one row per cohort run: run_id, split ('Train' or 'Test'), one or
+more label columns and the assembled feature vector. Linear least squares, ridge and
+linear support vector regression are solved from the augmented Gram matrix [x 1 y]'[x 1 y],
+summed over the Train rows of all labels in one distributed aggregate; only the (p+2)^2
+sums of each label reach the driver, where a p x p system is solved. The support vector
+objective, with its absolute-residual loss, is minimised by iteratively reweighted least
+squares: each pass is one weighted Gram aggregate.
+
+Predictions of linear models are SQL expressions over the feature array, so scoring stays
+in generated JVM code. Trees and networks have modules of their own; the forest here is a
+``pyspark.ml`` stage, which a stored pipeline can hold.
 """
 
 from __future__ import annotations
 
+import math
 import sys
-from collections.abc import Callable, Sequence
+import warnings
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import DecisionTreeRegressor, RandomForestRegressor
+from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 # Tasks run this module's numpy helpers; shipping it by value keeps executors
 # from needing the package installed.
@@ -67,11 +57,6 @@ class ModelSpec:
     trees: int | None = None
     hidden: tuple[int, ...] = ()
 
-    @property
-    def deterministic(self) -> bool:
-        """Whether the fitted model is the same for every seed."""
-        return self.family in ("linear", "ridge", "linear_svr", "tree")
-
 
 def specs_from_catalog(rows: Sequence) -> list[ModelSpec]:
     """Model specs from model_catalog rows (model, family, max_depth, n_trees, hidden_widths)."""
@@ -91,76 +76,57 @@ def specs_from_catalog(rows: Sequence) -> list[ModelSpec]:
     return out
 
 
-def training_rows(prepared: DataFrame) -> DataFrame:
-    """Train rows with a usable label."""
-    y = F.col(LABEL)
-    return prepared.where((F.col("split") == "Train") & y.isNotNull() & ~F.isnan(y))
-
-
 # --- linear models from the Gram matrix --------------------------------------------------
 
 
-def _partial_gram_schema() -> T.StructType:
-    return T.StructType([T.StructField("g", T.ArrayType(T.DoubleType()), False)])
-
-
 def gram_sums(
-    train: DataFrame, theta: np.ndarray | None = None, c: float = 1.0, delta: float = 0.0
-) -> tuple[np.ndarray, float]:
-    """Sum over rows of w * z z' with z = [x, 1, y], as a (p+2) x (p+2) matrix,
-    and the sum of absolute residuals at ``theta`` (0 without it).
+    prepared: DataFrame, labels: Sequence[str], theta: np.ndarray | None = None, c: float = 1.0, delta: np.ndarray | float = 0.0
+) -> tuple[np.ndarray, np.ndarray]:
+    """For each label the sum over its Train rows of w * z z' with z = [x, 1, y], a (p+2) x (p+2)
+    matrix, and the sum of absolute residuals at its row of ``theta`` (0 without it).
 
     Without ``theta`` every weight is 1. With it, w = c / max(|y - [x, 1].theta|, delta),
-    the reweighting of absolute residuals.
+    the reweighting of absolute residuals. Rows without a label are left out for it.
 
     Each partition reduces its rows to one flat partial matrix with numpy, and
-    Spark sums the partials per cell, so the driver receives (p+2)^2 numbers
-    whatever the row count.
+    Spark sums the partials per cell, so the driver receives (p+2)^2 numbers a
+    label, whatever the row count.
     """
-    arr = train.select(vector_to_array(F.col(FEATURES)).alias("x"), F.col(LABEL).alias("y"))
-    th = None if theta is None else np.asarray(theta, dtype=float)
+    y = F.array(*[F.col(t).cast("double") for t in labels])
+    rows = prepared.where("split = 'Train'").select(vector_to_array(F.col(FEATURES)).alias("x"), y.alias("y"))
+    delta = np.broadcast_to(delta, len(labels))
 
     def partial(batches):
-        acc = None
-        abs_res = 0.0
+        sums = None
         for pdf in batches:
             if len(pdf) == 0:
                 continue
-            x = np.stack(pdf["x"].to_numpy())
-            y = pdf["y"].to_numpy(dtype=float)
-            z = np.hstack([x, np.ones((len(y), 1)), y[:, None]])
-            if th is None:
-                g = z.T @ z
-            else:
-                r = y - z[:, :-1] @ th
-                abs_res += float(np.abs(r).sum())
-                w = c / np.maximum(np.abs(r), delta)
-                g = (z * w[:, None]).T @ z
-            acc = g if acc is None else acc + g
-        if acc is not None:
-            flat = acc.ravel().tolist()
-            flat.append(abs_res)
-            yield pd.DataFrame({"g": [flat]})
-
-    partials = arr.mapInPandas(partial, _partial_gram_schema())
-    cells = partials.select(F.posexplode("g").alias("i", "v")).groupBy("i").agg(F.sum("v").alias("v"))
-    rows = cells.collect()
-    if not rows:
+            x, y = (np.stack(pdf[name].to_numpy()).astype(float) for name in ("x", "y"))
+            found = []
+            for i, label in enumerate(y.T):
+                known = ~np.isnan(label)
+                z = np.hstack([x[known], np.ones((known.sum(), 1)), label[known, None]])
+                size = np.zeros(0) if theta is None else np.abs(z[:, -1] - z[:, :-1] @ theta[i])
+                weighted = z if theta is None else z * (c / np.maximum(size, delta[i]))[:, None]
+                found.append(np.append((weighted.T @ z).ravel(), size.sum()))
+            sums = np.array(found) + (0 if sums is None else sums)
+        if sums is not None:
+            yield pd.DataFrame({"g": [sums.ravel()]})
+
+    partials = rows.mapInPandas(partial, "g array<double>")
+    found = partials.select(F.posexplode("g").alias("i", "v")).groupBy("i").agg(F.sum("v").alias("v")).toPandas()
+    sums = found.sort_values("i")["v"].to_numpy().reshape(len(labels), -1)
+    k = math.isqrt(max(sums.shape[1] - 1, 0))
+    sums, size = sums[:, : k * k].reshape(-1, k, k), sums[:, -1:].ravel()
+    if not k or not sums[:, -2, -2].all():
         raise ValueError("no training rows to fit")
-    size = max(r["i"] for r in rows) + 1
-    flat = np.zeros(size)
-    for r in rows:
-        flat[r["i"]] = r["v"]
-    k = int(round(np.sqrt(size - 1)))
-    return flat[: k * k].reshape(k, k), float(flat[-1])
+    return sums, size
 
 
 def solve_least_squares(g: np.ndarray) -> np.ndarray:
     """theta = [w, b] minimising the sum of squared residuals (a minimum-norm solution
     when the design is rank deficient; the fitted values are the same for all)."""
-    a = g[:-1, :-1]
-    rhs = g[:-1, -1]
-    return np.linalg.pinv(a, rcond=1e-12, hermitian=True) @ rhs
+    return np.linalg.pinv(g[:-1, :-1], rcond=1e-12, hermitian=True) @ g[:-1, -1]
 
 
 def solve_ridge(g: np.ndarray, alpha: float = 1.0) -> np.ndarray:
@@ -176,39 +142,36 @@ def solve_ridge(g: np.ndarray, alpha: float = 1.0) -> np.ndarray:
     return np.append(w, b)
 
 
-def _penalised_weighted_solve(g: np.ndarray) -> np.ndarray:
-    """theta minimising 0.5|theta|^2 + 0.5 sum w (y - z theta)^2, from a weighted Gram matrix."""
-    a = g[:-1, :-1] + np.eye(g.shape[0] - 1)
-    return np.linalg.solve(a, g[:-1, -1])
-
-
 def fit_linear_svr(
-    train: DataFrame, c: float = 1.0, max_iter: int = 60, tol: float = 1e-7
-) -> tuple[np.ndarray, list[float]]:
-    """theta = [w, b] minimising 0.5 (|w|^2 + b^2) + c * sum |y - w.x - b|.
+    prepared: DataFrame, labels: Sequence[str], c: float = 1.0, max_iter: int = 100, tol: float = 1e-5
+) -> tuple[np.ndarray, np.ndarray]:
+    """For each label theta = [w, b] minimising 0.5 (|w|^2 + b^2) + c * sum |y - w.x - b|.
 
     Majorise-minimise: |r| <= r^2 / (2|r_k|) + |r_k| / 2, so each step solves a
     penalised weighted least-squares problem with weights c / |r_k| and never
-    raises the objective. Starts from the penalised least-squares solution.
-    Returns theta and the objective at every step.
+    raises the objective. Starts from the penalised least-squares solution; one
+    aggregate serves a step of all labels. Returns theta and the objectives at every
+    step, and warns of labels whose objective still falls by more than `tol` at the end.
     """
-    g, _ = gram_sums(train)
-    theta = np.linalg.solve(c * g[:-1, :-1] + np.eye(g.shape[0] - 1), c * g[:-1, -1])
-    n = g[-2, -2]
-    scale = max(float(np.sqrt(max(g[-1, -1], 0.0) / max(n, 1.0))), 1e-12)
-    delta = 1e-9 * scale
-    history: list[float] = []
-    best = theta
+    g, _ = gram_sums(prepared, labels)
+    one = np.eye(g.shape[1] - 1)
+    theta = np.array([np.linalg.solve(c * m[:-1, :-1] + one, c * m[:-1, -1]) for m in g])
+    delta = 1e-9 * np.maximum(np.sqrt(np.maximum(g[:, -1, -1], 0) / g[:, -2, -2]), 1e-3)
+    best, history = theta, []
     for _ in range(max_iter):
-        gw, abs_res = gram_sums(train, theta, c, delta)
-        obj = 0.5 * float(theta @ theta) + c * abs_res
-        if not history or obj <= min(history):
-            best = theta
-        history.append(obj)
-        if len(history) > 1 and abs(history[-2] - obj) <= tol * max(abs(obj), 1e-12):
+        weighted, residual = gram_sums(prepared, labels, theta, c, delta)
+        objective = 0.5 * (theta**2).sum(axis=1) + c * residual
+        better = objective <= np.min([objective, *history], axis=0)
+        best = np.where(better[:, None], theta, best)
+        history.append(objective)
+        falling = np.ones(len(labels), bool) if len(history) < 2 else np.abs(history[-2] - objective) > tol * objective
+        if not falling.any():
             break
-        theta = _penalised_weighted_solve(gw)
-    return best, history
+        theta = np.array([np.linalg.solve(m[:-1, :-1] + one, m[:-1, -1]) for m in weighted])
+    else:
+        named = [t for t, f in zip(labels, falling, strict=True) if f]
+        warnings.warn(f"linear support vector fit of {', '.join(named)} stopped after {max_iter} steps", stacklevel=2)
+    return best, np.array(history)
 
 
 def linear_prediction(theta: np.ndarray) -> Column:
@@ -230,24 +193,6 @@ def tree_depth(spec: ModelSpec) -> int:
     return min(spec.depth or MAX_DEPTH, MAX_DEPTH)
 
 
-def fit_tree(train: DataFrame, depth: int, seed: int = 0):
-    """A squared-error regression tree; leaves may hold a single run."""
-    est = DecisionTreeRegressor(
-        featuresCol=FEATURES,
-        labelCol=LABEL,
-        predictionCol=PREDICTION,
-        maxDepth=depth,
-        maxBins=MAX_BINS,
-        minInstancesPerNode=1,
-        minInfoGain=0.0,
-        cacheNodeIds=depth > 10,
-        checkpointInterval=10,
-        maxMemoryInMB=FIT_MEMORY_MB,
-        seed=seed,
-    )
-    return est.fit(train)
-
-
 def fit_forest(train: DataFrame, n_trees: int, seed: int, depth: int = MAX_DEPTH):
     """Bootstrap trees that consider every feature at every split."""
     est = RandomForestRegressor(
@@ -267,223 +212,3 @@ def fit_forest(train: DataFrame, n_trees: int, seed: int, depth: int = MAX_DEPTH
         seed=seed,
     )
     return est.fit(train)
-
-
-def forest_prefix_predictions(model, prepared: DataFrame, sizes: Sequence[int], keep: Sequence[str]) -> DataFrame:
-    """Mean prediction of the first k trees for every k in ``sizes``, one column per size.
-
-    Each tree scores the rows once; the prefix means are sums of those columns.
-    """
-    trees = model.trees
-    df = prepared
-    cols = []
-    for j, t in enumerate(trees[: max(sizes)]):
-        name = f"_t{j}"
-        t.setPredictionCol(name)
-        t.setFeaturesCol(FEATURES)
-        df = t.transform(df)
-        cols.append(name)
-    outs = []
-    for k in sizes:
-        expr = F.col(cols[0])
-        for name in cols[1:k]:
-            expr = expr + F.col(name)
-        outs.append((expr / F.lit(float(k))).alias(f"rf_{k}"))
-    return df.select(*keep, *outs)
-
-
-# --- dense networks ----------------------------------------------------------------------
-
-
-@dataclass
-class Network:
-    """Weights of one ReLU network with a linear output, and its Adam state."""
-
-    layers: list[int]
-    params: np.ndarray
-    m: np.ndarray
-    v: np.ndarray
-    t: int = 0
-
-
-def _shapes(layers: Sequence[int]) -> list[tuple[int, int]]:
-    return [(layers[i], layers[i + 1]) for i in range(len(layers) - 1)]
-
-
-def init_network(n_in: int, hidden: Sequence[int], seed: int) -> Network:
-    """Glorot-uniform weights, zero biases."""
-    layers = [n_in, *hidden, 1]
-    rng = np.random.default_rng(seed)
-    parts = []
-    for fan_in, fan_out in _shapes(layers):
-        limit = np.sqrt(6.0 / (fan_in + fan_out))
-        parts.append(rng.uniform(-limit, limit, size=fan_in * fan_out))
-        parts.append(np.zeros(fan_out))
-    params = np.concatenate(parts) if parts else np.zeros(0)
-    return Network(layers, params, np.zeros_like(params), np.zeros_like(params), 0)
-
-
-def _unpack(layers: Sequence[int], params: np.ndarray):
-    out = []
-    pos = 0
-    for fan_in, fan_out in _shapes(layers):
-        w = params[pos : pos + fan_in * fan_out].reshape(fan_in, fan_out)
-        pos += fan_in * fan_out
-        b = params[pos : pos + fan_out]
-        pos += fan_out
-        out.append((w, b))
-    return out
-
-
-def network_forward(layers: Sequence[int], params: np.ndarray, x: np.ndarray) -> np.ndarray:
-    h = x
-    wb = _unpack(layers, params)
-    for i, (w, b) in enumerate(wb):
-        h = h @ w + b
-        if i < len(wb) - 1:
-            h = np.maximum(h, 0.0)
-    return h[:, 0]
-
-
-def relative_loss(pred: np.ndarray, y: np.ndarray) -> float:
-    """Mean of 100 |p - y| / max(|y|, 1e-7)."""
-    return float(np.mean(100.0 * np.abs(pred - y) / np.maximum(np.abs(y), 1e-7)))
-
-
-def _loss_gradient(layers: Sequence[int], params: np.ndarray, x: np.ndarray, y: np.ndarray) -> np.ndarray:
-    wb = _unpack(layers, params)
-    acts = [x]
-    pre = []
-    h = x
-    for i, (w, b) in enumerate(wb):
-        z = h @ w + b
-        pre.append(z)
-        h = np.maximum(z, 0.0) if i < len(wb) - 1 else z
-        acts.append(h)
-    p = acts[-1][:, 0]
-    d = (100.0 * np.sign(p - y) / np.maximum(np.abs(y), 1e-7) / len(y))[:, None]
-    grads = []
-    for i in range(len(wb) - 1, -1, -1):
-        w, _ = wb[i]
-        gw = acts[i].T @ d
-        gb = d.sum(axis=0)
-        grads.append((gw, gb))
-        if i > 0:
-            d = (d @ w.T) * (pre[i - 1] > 0)
-    flat = []
-    for gw, gb in reversed(grads):
-        flat.append(gw.ravel())
-        flat.append(gb)
-    return np.concatenate(flat)
-
-
-ADAM = {"rate": 0.001, "beta1": 0.9, "beta2": 0.999, "eps": 1e-7}
-
-
-def adam_epoch(net: Network, x: np.ndarray, y: np.ndarray, rng: np.random.Generator, batch: int = 64) -> Network:
-    """One pass of Adam over shuffled batches of (x, y), from the network's current state."""
-    params, m, v, t = net.params.copy(), net.m.copy(), net.v.copy(), net.t
-    order = rng.permutation(len(y))
-    b1, b2, lr, eps = ADAM["beta1"], ADAM["beta2"], ADAM["rate"], ADAM["eps"]
-    for start in range(0, len(y), batch):
-        idx = order[start : start + batch]
-        g = _loss_gradient(net.layers, params, x[idx], y[idx])
-        t += 1
-        m = b1 * m + (1 - b1) * g
-        v = b2 * v + (1 - b2) * g * g
-        step = lr * np.sqrt(1 - b2**t) / (1 - b1**t)
-        params = params - step * m / (np.sqrt(v) + eps)
-    return Network(net.layers, params, m, v, t)
-
-
-def train_networks(
-    train: DataFrame,
-    nets: dict[tuple[str, int], Network],
-    epochs: int = 50,
-    batch: int = 64,
-    on_epoch: Callable[[int, dict[tuple[str, int], float]], None] | None = None,
-) -> tuple[dict[tuple[str, int], Network], dict[tuple[str, int], list[float]]]:
-    """Train every network of ``nets`` (keyed by model and seed) for ``epochs`` epochs.
-
-    One Spark job per epoch trains all networks: each partition starts from the
-    current state, runs Adam over its own rows batch by batch, and returns its
-    state times its row count; the states of each network are then added up.
-    Returns the trained networks and each network's training loss before the
-    first and after every epoch, measured on the partitions' rows.
-    """
-    keys = sorted(nets)
-    arr = train.select(vector_to_array(F.col(FEATURES)).alias("x"), F.col(LABEL).alias("y"))
-    losses: dict[tuple[str, int], list[float]] = {k: [] for k in keys}
-    state = dict(nets)
-    out_schema = T.StructType(
-        [
-            T.StructField("k", T.IntegerType(), False),
-            T.StructField("n", T.DoubleType(), False),
-            T.StructField("loss0", T.DoubleType(), False),
-            T.StructField("loss1", T.DoubleType(), False),
-            T.StructField("s", T.BinaryType(), False),
-        ]
-    )
-    for epoch in range(epochs):
-        snapshot = {i: state[k] for i, k in enumerate(keys)}
-        seeds = {i: k[1] for i, k in enumerate(keys)}
-
-        def run(batches, snapshot=snapshot, seeds=seeds, epoch=epoch):
-            from pyspark import TaskContext
-
-            part, n, now = TaskContext.get().partitionId(), 0, dict(snapshot)
-            rngs = {i: np.random.default_rng([seeds[i], epoch, part]) for i in now}
-            before, after = dict.fromkeys(now, 0.0), dict.fromkeys(now, 0.0)
-            for pdf in batches:
-                if not len(pdf):
-                    continue
-                x, y = np.stack(pdf["x"].to_numpy()), pdf["y"].to_numpy(dtype=float)
-                n += len(y)
-                for i, net in snapshot.items():
-                    now[i] = adam_epoch(now[i], x, y, rngs[i], batch)
-                    before[i] += len(y) * relative_loss(network_forward(net.layers, net.params, x), y)
-                    after[i] += len(y) * relative_loss(network_forward(net.layers, now[i].params, x), y)
-            if n:
-                cells = [np.concatenate([t.params, t.m, t.v, [float(t.t)]]) * n for t in now.values()]
-                yield pd.DataFrame(
-                    {"k": list(now), "n": float(n), "loss0": before.values(), "loss1": after.values(), "s": [c.tobytes() for c in cells]}
-                )
-
-        def add(parts: pd.DataFrame) -> pd.DataFrame:
-            total = parts[["n", "loss0", "loss1"]].sum()
-            s = sum(np.frombuffer(b) for b in parts["s"])
-            return pd.DataFrame({"k": parts["k"].iloc[:1], **total, "s": [s.tobytes()]})
-
-        for d in arr.mapInPandas(run, out_schema).groupBy("k").applyInPandas(add, out_schema).collect():
-            k = keys[d["k"]]
-            net, flat = state[k], np.frombuffer(d["s"]) / d["n"]
-            size = len(net.params)
-            state[k] = Network(net.layers, flat[:size], flat[size : 2 * size], flat[2 * size : 3 * size], int(round(flat[-1])))
-            if epoch == 0:
-                losses[k].append(d["loss0"] / d["n"])
-            losses[k].append(d["loss1"] / d["n"])
-        if on_epoch is not None:
-            on_epoch(epoch, {k: losses[k][-1] for k in keys if losses[k]})
-    return state, losses
-
-
-def network_predictions(prepared: DataFrame, nets: dict[str, Network], keep: Sequence[str]) -> DataFrame:
-    """One prediction column per named network, computed batch-wise with numpy."""
-    names = sorted(nets)
-    arr = prepared.select(*keep, vector_to_array(F.col(FEATURES)).alias("_x"))
-    base = arr.drop("_x").schema
-    schema = T.StructType([*base.fields, *[T.StructField(n, T.DoubleType(), True) for n in names]])
-    snapshot = {n: (nets[n].layers, nets[n].params) for n in names}
-
-    def score(batches):
-        for pdf in batches:
-            if len(pdf) == 0:
-                continue
-            x = np.stack(pdf["_x"].to_numpy())
-            out = pdf.drop(columns=["_x"])
-            for n in names:
-                layers, params = snapshot[n]
-                out[n] = network_forward(layers, params, x)
-            yield out
-
-    return arr.mapInPandas(score, schema)

@@ -4,17 +4,18 @@ from __future__ import annotations
 
 import math
 
+import pytest
 from pyspark.sql import functions as F
 
 from edgecost.jobs import evaluation
 from edgecost.operators import cleaning, experiments
 from edgecost.operators.cohorts import GENERAL_ALL, Cohort
-from edgecost.sources import tables
+from edgecost.sources import sinks, tables
 
 
 def test_prepared_split_holds_out_a_fifth_of_every_task(spark, small):
     runs = evaluation.distinct_runs(spark, small)
-    prepared = experiments.prepare(runs, GENERAL_ALL, "INFERENCE_TIME")
+    prepared = experiments.prepare_cohort(runs, GENERAL_ALL)
     frame = prepared.frame.join(runs.select("run_id", "ai_task"), "run_id")
     per_task = frame.groupBy("ai_task").agg(
         F.count(F.lit(1)).alias("n"), F.sum(F.when(F.col("split") == "Test", 1).otherwise(0)).alias("t")
@@ -27,7 +28,7 @@ def test_prepared_split_holds_out_a_fifth_of_every_task(spark, small):
 
 def test_pruned_cohort_drops_constant_columns(spark, small):
     runs = evaluation.distinct_runs(spark, small)
-    prepared = experiments.prepare(runs, Cohort("platform-reduction", "jetson-nano2", "platform"), "INFERENCE_TIME")
+    prepared = experiments.prepare_cohort(runs, Cohort("platform-reduction", "jetson-nano2", "platform"))
     assert "platform" not in prepared.categorical
 
 
@@ -37,9 +38,9 @@ def test_minimal_slice_is_one_learned_row(spark, small):
     row = rows[0]
     assert (row["study"], row["cohort"], row["target"], row["model"]) == ("task-reduction", "100", "INFERENCE_TIME", "DT5")
     runs = evaluation.distinct_runs(spark, small)
-    prepared = experiments.prepare(runs, Cohort("task-reduction", "100", "min_rows", 100), "INFERENCE_TIME")
-    mean = prepared.frame.where("split = 'Train'").agg(F.avg("label")).first()[0]
-    baseline = prepared.frame.where("split = 'Test'").agg(F.avg(F.abs(F.col("label") - F.lit(mean)))).first()[0]
+    prepared = experiments.prepare_cohort(runs, Cohort("task-reduction", "100", "min_rows", 100))
+    mean = prepared.frame.where("split = 'Train'").agg(F.avg("inference_time")).first()[0]
+    baseline = prepared.frame.where("split = 'Test'").agg(F.avg(F.abs(F.col("inference_time") - F.lit(mean)))).first()[0]
     assert 0 < row["mae_test"] < baseline
 
 
@@ -50,9 +51,46 @@ def test_linear_fit_scores_every_feasible_run(spark, small):
     assert out.where(F.col("y_pred").isNull() | F.isnan("y_pred")).count() == 0
 
 
-def test_grid_resume_runs_only_missing_experiments(spark, small, scratch_dir):
-    first = [("task-reduction", "100", "INFERENCE_TIME")]
-    evaluation.run_grid(spark, small, scratch_dir, only=first)
-    before = {r["model"]: r["mae_test"] for r in evaluation.run_grid(spark, small, scratch_dir, only=first).collect()}
-    assert evaluation.completed_experiments(spark, scratch_dir) == set(first)
-    assert len(before) == 14
+def test_restart_keeps_finished_experiments_and_redoes_half_written_ones(spark, small, scratch_dir):
+    finished, stopped = (("platform-reduction", "cpu-only", t) for t in ("CPU_MEM", "CPU_LOAD"))
+    evaluation.run_grid(spark, small, scratch_dir, only=[finished])
+    predictions = spark.read.schema(evaluation.PREDICTIONS_SCHEMA).parquet(f"{scratch_dir}/predictions")
+    before = spark.read.parquet(f"{scratch_dir}/performance")
+    kept = sorted(before.collect())
+    # a job that stopped between its writes leaves predictions without performance or a mark
+    half = predictions.where("model = 'DT5'").withColumn("target", F.lit(stopped[2])).withColumn("y_pred", F.lit(-1.0))
+    sinks.write_predictions(half, f"{scratch_dir}/predictions")
+    rows = evaluation.run_grid(spark, small, scratch_dir, only=[finished, stopped]).collect()
+    assert evaluation.completed_experiments(spark, scratch_dir) == {finished, stopped}
+    by_target = {t: [r for r in rows if r["target"] == t] for t in ("CPU_MEM", "CPU_LOAD")}
+    assert all(len({r["model"] for r in found}) == len(found) == 14 for found in by_target.values())
+    assert sorted((r["model"], r["mae_test"]) for r in by_target["CPU_MEM"]) == sorted((r["model"], r["mae_test"]) for r in kept)
+    redone = spark.read.schema(evaluation.PREDICTIONS_SCHEMA).parquet(f"{scratch_dir}/predictions").where("target = 'CPU_LOAD'")
+    assert redone.where("y_pred = -1").count() == 0 and redone.select("model").distinct().count() == 14
+
+
+def test_equal_cohorts_share_predictions_and_match_a_run_alone(spark, small, scratch_dir):
+    cohorts = [("task-reduction", "100", "GPU_LOAD"), ("platform-reduction", "300", "GPU_LOAD"), ("platform-reduction", "jetson-nano2", "GPU_LOAD")]
+    rows = evaluation.run_grid(spark, small, scratch_dir, only=cohorts).collect()
+    alone = evaluation.platform_specific_inference_time(spark, small, "jetson-nano2", "GPU_LOAD").collect()
+    found = {(r["study"], r["cohort"], r["model"]): r["mae_test"] for r in rows}
+    assert len(found) == len(rows) == 42
+    for r in alone:
+        assert found[r["study"], r["cohort"], r["model"]] == pytest.approx(r["mae_test"], rel=1e-9)
+
+
+def test_sweep_scores_every_run_with_every_model_and_seed(spark, small):
+    found = evaluation.general_model_sweep(spark, small)
+    counts = found.groupBy("model", "seed").agg(F.count("*").alias("n"), F.countDistinct("run_id").alias("runs"), F.count("y_pred").alias("p")).collect()
+    feasible = cleaning.filter_feasible(cleaning.distinct_runs(tables.runs(spark, small))).count()
+    assert len(counts) == 28 * 3
+    assert {(r["n"], r["runs"], r["p"]) for r in counts} == {(feasible,) * 3}
+
+
+def test_left_out_runs_are_reported(spark, small, scratch_dir):
+    runs = tables.runs(spark, small)
+    blank = F.when(F.col("network") == "posefalcon", None).otherwise(F.col("gpu_load"))
+    runs.withColumn("gpu_load", F.when(F.col("latency") == "/", F.col("gpu_load")).otherwise(blank)).write.parquet(f"{scratch_dir}/bench_runs.parquet")
+    missing = cleaning.filter_feasible(cleaning.distinct_runs(runs)).where("network = 'posefalcon'").count()
+    found = evaluation.left_out_runs(spark, scratch_dir)
+    assert found.pop("gpu_load") == missing > 0 and set(found.values()) == {0}

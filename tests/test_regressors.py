@@ -9,9 +9,10 @@ from __future__ import annotations
 import numpy as np
 import pytest
 from pyspark.ml.linalg import Vectors, VectorUDT
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from edgecost.operators import regressors
+from edgecost.operators import networks, regressors, trees
 
 
 def _frame(spark, n=120, seed=3):
@@ -46,7 +47,7 @@ def _predict(df, theta):
 
 def test_least_squares_fitted_values_are_exact(spark):
     df, x, y = _frame(spark)
-    g, _ = regressors.gram_sums(df)
+    (g,), _ = regressors.gram_sums(df, ["label"])
     theta = regressors.solve_least_squares(g)
     z = np.hstack([x, np.ones((len(y), 1))])
     ref, *_ = np.linalg.lstsq(z, y, rcond=None)
@@ -56,7 +57,7 @@ def test_least_squares_fitted_values_are_exact(spark):
 
 def test_ridge_matches_closed_form(spark):
     df, x, y = _frame(spark)
-    g, _ = regressors.gram_sums(df)
+    (g,), _ = regressors.gram_sums(df, ["label"])
     theta = regressors.solve_ridge(g, 1.0)
     xm, ym = x.mean(axis=0), y.mean()
     xc = x - xm
@@ -72,7 +73,7 @@ def _svr_objective(theta, x, y, c=1.0):
 
 def test_linear_svr_reaches_the_minimum(spark):
     df, x, y = _frame(spark, n=60)
-    theta, history = regressors.fit_linear_svr(df, 1.0)
+    (theta, other), history = regressors.fit_linear_svr(df.withColumn("other", 3 - F.col("label")), ["label", "other"], 1.0)
     got = _svr_objective(theta, x, y)
     # Brute-force reference: many majorise-minimise steps in numpy alone.
     z = np.hstack([x, np.ones((len(y), 1))])
@@ -82,41 +83,61 @@ def test_linear_svr_reaches_the_minimum(spark):
         ref = np.linalg.solve((z * w[:, None]).T @ z + np.eye(z.shape[1]), (z * w[:, None]).T @ y)
     best = _svr_objective(ref, x, y)
     assert got <= best * 1.01
-    assert history[-1] <= history[0]
+    assert (history[-1] <= history[0]).all()
+    assert _svr_objective(other, x, 3 - y) <= _svr_objective(theta * 0, x, 3 - y)
+
+
+def _fitted(df, **fit):
+    return trees.with_cell(df).join(trees.fitted(df, ["label"], **fit), "cell").orderBy("run_id").toPandas()
 
 
 @pytest.mark.parametrize("depth", [1, 2, 5])
 def test_tree_laws(spark, depth):
     df, _, _ = _frame(spark)
-    model = regressors.fit_tree(df, depth)
-    out = model.transform(df).select("label", regressors.PREDICTION).toPandas()
-    values = out[regressors.PREDICTION].unique()
+    out, column = _fitted(df, depths=[depth]), f"dt_{depth}"
+    values = out[column].round(9).unique()
     assert len(values) <= 2**depth
     for v in values:
-        assert out.loc[out[regressors.PREDICTION] == v, "label"].mean() == pytest.approx(v, rel=1e-9, abs=1e-9)
+        assert out.loc[out[column].round(9) == v, "label"].mean() == pytest.approx(v, rel=1e-7, abs=1e-7)
 
 
 def test_forest_prefixes_are_bounded_and_repeatable(spark):
     df, _, y = _frame(spark)
-    a = regressors.forest_prefix_predictions(regressors.fit_forest(df, 6, 5), df, [2, 6], ["run_id"]).toPandas()
-    b = regressors.forest_prefix_predictions(regressors.fit_forest(df, 6, 5), df, [2, 6], ["run_id"]).toPandas()
-    for col in ("rf_2", "rf_6"):
+    a, b = (_fitted(df, sizes=[2, 6], seeds=[5]) for _ in range(2))
+    for col in ("rf_2_s5", "rf_6_s5"):
         assert a[col].between(y.min() - 1e-9, y.max() + 1e-9).all()
-        np.testing.assert_array_equal(a.sort_values("run_id")[col].to_numpy(), b.sort_values("run_id")[col].to_numpy())
-    assert not np.allclose(a["rf_2"], a["rf_6"])
+        np.testing.assert_allclose(a[col], b[col], atol=1e-12)
+    assert not np.allclose(a["rf_2_s5"], a["rf_6_s5"])
 
 
-def test_network_training_lowers_the_loss(spark):
+@pytest.mark.parametrize("rows_per_part", [1000, 40])
+def test_network_training_lowers_the_loss(spark, rows_per_part):
     df, x, y = _frame(spark)
-    nets = {("NN.5", 0): regressors.init_network(x.shape[1], (5,), 0)}
-    state, losses = regressors.train_networks(df, nets, epochs=5)
-    assert losses[("NN.5", 0)][-1] < losses[("NN.5", 0)][0]
-    scored = regressors.network_predictions(df, {"p": state[("NN.5", 0)]}, ["run_id"]).toPandas()
-    assert np.isfinite(scored["p"]).all() and len(scored) == len(y)
-
-
-def test_glorot_initialisation(spark):
-    net = regressors.init_network(10, (4,), 7)
-    (w1, b1), (w2, b2) = regressors._unpack(net.layers, net.params)
+    df = df.where("label != 0").withColumn("other", F.when(F.col("run_id") % 2 > 0, 10 + F.col("label")))
+    stacks = [((5,), 0), ((4, 3), 7)]
+    found, losses = networks.train_networks(df, ["label", "other"], stacks, epochs=5, rows_per_part=rows_per_part)
+    for stack in stacks:
+        assert losses[stack].shape == (6, 2) and (losses[stack][-1] < losses[stack][0]).all()
+    p = networks.network_predictions(df, found, ["run_id"]).toPandas()["p"]
+    assert len(p) == df.count() and all(len(v) == 4 and np.isfinite(v).all() for v in p)
+
+
+def test_gradient_equals_finite_differences():
+    rng = np.random.default_rng(1)
+    x, y = rng.normal(size=(7, 3)), rng.uniform(1, 2, size=(2, 7))
+    y[1, 2] = np.nan
+    params = np.stack([networks.initial_weights(3, (4, 2), s) for s in (1, 2)]) + 0.1
+    known = (~np.isnan(y)).sum(axis=1)
+    found = networks.gradient(params, (4, 2), x, y)
+    for i in range(params.shape[1]):
+        step = np.zeros_like(params)
+        step[:, i] = 1e-6
+        up, down = (networks.relative_loss(networks.outputs(params + d, (4, 2), x), y) / known for d in (step, -step))
+        np.testing.assert_allclose(found[:, i], (up - down) / 2e-6, rtol=1e-4, atol=1e-4)
+
+
+def test_glorot_initialisation():
+    weights = networks.initial_weights(10, (4,), 7)[None]
+    (w1, b1), (w2, b2) = networks.layers(weights, 10, (4,))
     assert np.abs(w1).max() <= np.sqrt(6 / 14) and np.abs(w2).max() <= np.sqrt(6 / 5)
     assert not b1.any() and not b2.any()

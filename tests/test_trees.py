@@ -39,7 +39,7 @@ def _rows(n=60, seed=4):
 @pytest.mark.parametrize("seed", range(5))
 def test_grown_tree_equals_an_exhaustive_search(seed):
     x, w, y = _rows(seed=seed)
-    found = trees.grown(x, w, w * y, [0, 1, 3, 30])
+    found = trees.grown(x, w[:, None], (w * y)[:, None], [0, 1, 3, 30])[:, 0]
     for i, depth in enumerate([0, 1, 3, 30]):
         np.testing.assert_allclose(found[:, i], _searched(x, w, y, np.ones(len(x), bool), depth), atol=1e-9)
 
@@ -51,23 +51,41 @@ def _frame(spark, partitions):
     return frame.withColumn("features", array_to_vector("x")).drop("x").repartition(partitions), x, y
 
 
+def _predicted(frame, **fit):
+    """Predictions of each row by run_id."""
+    found = trees.fitted(frame, ["label"], **fit)
+    return trees.with_cell(frame).join(found, "cell").orderBy("run_id").toPandas()
+
+
 def test_tree_over_cells_equals_the_tree_over_rows(spark):
     frame, x, y = _frame(spark, 3)
-    learned = np.array([float(i % 5 > 0 and i % 17 > 0) for i in range(len(y))])
-    got = trees.tree_predictions(frame, [2, 30]).orderBy("run_id").toPandas()
+    learned = np.array([[float(i % 5 > 0 and i % 17 > 0)] for i in range(len(y))])
+    got = _predicted(frame, depths=[2, 30])
     for depth in (2, 30):
-        wanted = trees.grown(x, learned, learned * y, [depth])[:, 0]
+        wanted = trees.grown(x, learned, learned * y[:, None], [depth])[:, 0, 0]
         np.testing.assert_allclose(got[f"dt_{depth}"], wanted, atol=1e-9)
 
 
 def test_forest_is_the_same_under_any_partitioning_and_largest_size(spark):
-    order = ["seed", "run_id"]
-    one = trees.forest_predictions(_frame(spark, 1)[0], [3, 12], [0, 5]).orderBy(*order).toPandas()
-    other = trees.forest_predictions(_frame(spark, 7)[0], [12], [0, 5]).orderBy(*order).toPandas()
-    assert len(one) == 400
-    np.testing.assert_allclose(one["rf_12"], other["rf_12"], atol=1e-9)
-    assert not np.allclose(one["rf_3"], one["rf_12"])
-    assert not np.allclose(one["rf_12"][:200], one["rf_12"][200:])
+    one = _predicted(_frame(spark, 1)[0], sizes=[3, 12], seeds=[0, 5])
+    other = _predicted(_frame(spark, 7)[0], sizes=[12], seeds=[0, 5])
+    assert len(one) == 200
+    for seed in (0, 5):
+        np.testing.assert_allclose(one[f"rf_12_s{seed}"], other[f"rf_12_s{seed}"], atol=1e-9)
+    assert not np.allclose(one["rf_3_s0"], one["rf_12_s0"])
+    assert not np.allclose(one["rf_12_s0"], one["rf_12_s5"])
+
+
+@pytest.mark.parametrize("most_cells", [7, 40])
+def test_trees_are_the_same_wherever_tasks_take_over(spark, most_cells):
+    frame, _, y = _frame(spark, 2)
+    frame = frame.withColumn("other", F.when(F.col("run_id") % 3 > 0, -2 * F.col("label"))).withColumn("flat", F.lit(1.5))
+    fit = {"depths": [1, 4, 30], "sizes": [2, 11], "seeds": [5]}
+    whole, split = (trees.fitted(frame, ["label", "other", "flat"], most_cells=m, **fit).toPandas() for m in (10_000, most_cells))
+    order = ["cell", "target"]
+    whole, split = (f.sort_values(order, ignore_index=True) for f in (whole, split))
+    assert len(whole) == 3 * whole["cell"].nunique() and whole["cell"].nunique() > 60
+    np.testing.assert_allclose(whole[split.columns].to_numpy(), split.to_numpy(), atol=1e-9)
 
 
 def test_bootstrap_weights_have_mean_and_variance_one():
@@ -79,4 +97,4 @@ def test_bootstrap_weights_have_mean_and_variance_one():
 def test_no_training_rows_is_an_error(spark):
     frame, _, _ = _frame(spark, 1)
     with pytest.raises(Exception, match="no training rows"):
-        trees.tree_predictions(frame.withColumn("split", F.lit("Test")), [3]).collect()
+        trees.fitted(frame.withColumn("split", F.lit("Test")), ["label"], depths=[3]).collect()
