@@ -77,14 +77,17 @@ def fit_featurizer(
     stages = []
     onehot_cols = []
     if cats:
-        idx = [f"{c}__idx" for c in cats]
-        onehot_cols = [f"{c}__ind" for c in cats]
-        stages.append(
-            StringIndexer(inputCols=cats, outputCols=idx, stringOrderType="alphabetAsc", handleInvalid="keep")
-        )
-        stages.append(OneHotEncoder(inputCols=idx, outputCols=onehot_cols, dropLast=True))
-    stats = scaling_statistics(cohort, numeric)
-    stages.append(SQLTransformer(statement=_scaling_sql(stats)))
+        idx = {c: f"{c}__idx" for c in cats}
+        indexer = StringIndexer(
+            inputCols=cats, outputCols=list(idx.values()), stringOrderType="alphabetAsc", handleInvalid="keep"
+        ).fit(cohort)
+        stages.append(indexer)
+        filled = [c for c, levels in zip(cats, indexer.labelsArray, strict=True) if len(levels)]  # a column of nulls has no indicator
+        onehot_cols = [f"{c}__ind" for c in filled]
+        if filled:
+            stages.append(OneHotEncoder(inputCols=[idx[c] for c in filled], outputCols=onehot_cols, dropLast=True))
+    if numeric:
+        stages.append(SQLTransformer(statement=_scaling_sql(scaling_statistics(cohort, numeric))))
     stages.append(
         VectorAssembler(
             inputCols=[*onehot_cols, *[_scaled_name(c) for c in numeric]], outputCol=FEATURES, handleInvalid="error"
@@ -93,20 +96,6 @@ def fit_featurizer(
     return Pipeline(stages=stages).fit(cohort)
 
 
-def featurize(model: PipelineModel, df: DataFrame, keep: Sequence[str]) -> DataFrame:
-    """Apply a fitted encoding and keep ``keep`` plus the feature vector."""
-    return model.transform(df).select(*keep, FEATURES)
-
-
-def feature_levels(model: PipelineModel) -> list[tuple[str, list[str]]]:
-    """The fitted vocabulary: (column, levels in indicator order) per categorical column."""
-    for stage in model.stages:
-        if hasattr(stage, "labelsArray"):
-            cols = stage.getInputCols()
-            return list(zip(cols, [list(x) for x in stage.labelsArray]))
-    return []
-
-
 def min_max_scaled(cohort: DataFrame, numeric: Sequence[str] = NUMERIC_FEATURES) -> DataFrame:
     """run_id and each numeric feature scaled to [0, 1] over the cohort (constant gives 0)."""
     stats = scaling_statistics(cohort, numeric)

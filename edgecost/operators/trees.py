@@ -25,7 +25,7 @@ import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # Tasks run this module's helpers; shipping it by value keeps executors from needing the package.
@@ -310,18 +310,51 @@ def fitted(
 
     Columns: cell (the hash of the vector), target (the label's place in `labels`), dt_<depth>
     for the tree of each depth limit, and rf_<size>_s<seed> for the mean of the first trees
-    of each seed. Runs without a label are left out for that label only.
+    of each seed, which grow to `depth`. Runs without a label are left out for that label only.
+    """
+    parts, blocks, ranges = _fitted_parts(prepared, labels, depths, sizes, seeds, most_cells, depth)
+    seed = F.element_at(F.array(*[F.lit(s) for s, _ in blocks]), F.col("block") + 1)
+    columns = {f"dt_{d}": (-1, i, 1) for i, d in enumerate(depths)}
+    columns |= {f"rf_{k}_s{seed}": (seed, i, k) for seed in seeds for i, k in enumerate(sizes)}
+    least, mean, most = (F.element_at(F.array(*[F.lit(r[i]) for r in ranges]), F.first("target") + 1) for i in range(3))
+
+    def predicted(s: int, i: int, k: int) -> Column:
+        """The mean of k trees; rounding must not carry it past the labels."""
+        return F.greatest(F.least(F.sum(F.when(seed == s, F.col(f"p{i}"))) / k + mean, most), least)
+
+    return parts.groupBy("cell", "target").agg(*[predicted(*of).alias(name) for name, of in columns.items()])
+
+
+def forest_members(
+    prepared: DataFrame, label: str, n_trees: int, seeds: Sequence[int], most_cells: int = MOST_CELLS, depth: int = 30
+) -> DataFrame:
+    """What each tree of each seed's forest predicts for each distinct vector: cell, seed, trees (in their order)."""
+    parts, blocks, ((_, center, _),) = _fitted_parts(prepared, [label], (), None, seeds, most_cells, depth, n_trees)
+    sums = parts.groupBy("cell", "block").agg(*[F.sum(f"p{i}").alias(f"p{i}") for i in range(TREES_PER_TASK)])
+    seed = F.element_at(F.array(*[F.lit(s) for s, _ in blocks]), F.col("block") + 1)
+    own = F.struct("block", F.array(*[F.col(f"p{i}") + center for i in range(TREES_PER_TASK)]).alias("p"))
+    found = sums.groupBy("cell", seed.alias("seed")).agg(F.flatten(F.array_sort(F.collect_list(own))["p"]).alias("trees"))
+    return found.withColumn("trees", F.slice("trees", 1, n_trees))
+
+
+def _fitted_parts(prepared, labels, depths, sizes, seeds, most_cells, depth, n_trees=0) -> tuple[DataFrame, list[tuple[int, int]], list[tuple[float, float, float]]]:
+    """Partial sums of predictions by cell, target and block of trees; the blocks; each label's least, mean and largest value.
+
+    The sums are of differences from the mean.
+
+    Without `sizes` the columns hold single trees instead.
     """
     vector = vector_to_array("features")
     usable = [(F.col("split") == "Train") & F.col(y).isNotNull() & ~F.isnan(F.col(y).cast("double")) for y in labels]
     learned = [F.when(u, F.col(y).cast("double")) for u, y in zip(usable, labels, strict=True)]
-    row = prepared.agg(F.approx_count_distinct(F.xxhash64(vector), 0.01), *[F.avg(y) for y in learned]).first()
-    cells, centers = row[0], row[1:]
+    row = prepared.agg(F.approx_count_distinct(F.xxhash64(vector), 0.01), *[f(y) for y in learned for f in (F.min, F.avg, F.max)]).first()
+    cells, ranges = row[0], [row[i : i + 3] for i in range(1, len(row), 3)]
+    centers = [mean for _, mean, _ in ranges]
     if None in centers:
         raise ValueError(f"no training rows to fit {labels[centers.index(None)]}")
-    blocks = [(-1, 0)] * bool(depths) + [(seed, first) for seed in seeds for first in range(0, max(sizes, default=0), TREES_PER_TASK)]
+    largest = n_trees or max(sizes, default=0)
+    blocks = [(-1, 0)] * bool(depths) + [(seed, first) for seed in seeds for first in range(0, largest, TREES_PER_TASK)]
     widths = [1 if seed < 0 else TREES_PER_TASK + 1 for seed, _ in blocks]
-    names = max(len(depths), len(sizes))
     rows = prepared.select(
         F.xxhash64(vector).alias("cell"), "run_id", F.array(*[y - c for y, c in zip(learned, centers, strict=True)]).alias("y"), vector.alias("x")
     )
@@ -351,17 +384,9 @@ def fitted(
     if cells > most_cells:
         sums = sums.groupBy("block", "cell").applyInPandas(_whole_cell, sums.schema).checkpoint(eager=True)
         flags = _indicators(rows)
-        upper = split_large_nodes(sums, len(labels), widths, flags, max([*depths, *([depth] if sizes else [])]), most_cells)
-    parts = _grown_parts(sums, blocks, widths, len(labels), depths, sizes, depth, upper, flags, most_cells, names)
-    columns = {f"dt_{d}": (-1, i, 1) for i, d in enumerate(depths)}
-    columns |= {f"rf_{k}_s{seed}": (seed, i, k) for seed in seeds for i, k in enumerate(sizes)}
-    return parts.groupBy("cell", "target").agg(
-        *[(F.sum(F.when(F.col("seed") == s, F.col(f"p{i}"))) / k + _center(centers)).alias(name) for name, (s, i, k) in columns.items()]
-    )
-
-
-def _center(centers: Sequence[float]):
-    return F.element_at(F.array(*[F.lit(float(c)) for c in centers]), F.first("target") + 1)
+        upper = split_large_nodes(sums, len(labels), widths, flags, max([*depths, *([depth] if seeds else [])]), most_cells)
+    parts = _grown_parts(sums, blocks, widths, len(labels), depths, sizes, depth, upper, flags, most_cells)
+    return parts, blocks, ranges
 
 
 def _whole_cell(parts: pd.DataFrame) -> pd.DataFrame:
@@ -383,9 +408,10 @@ def _indicators(rows: DataFrame) -> np.ndarray:
     return found.toPandas().sort_values("feature")["flag"].to_numpy(bool)
 
 
-def _grown_parts(sums, blocks, widths, targets, depths, sizes, depth, upper, flags, most_cells, names) -> DataFrame:
-    """Sums of tree predictions by cell, target and seed, in columns p0, p1, ..., one row for each group grown."""
+def _grown_parts(sums, blocks, widths, targets, depths, sizes, depth, upper, flags, most_cells) -> DataFrame:
+    """Sums of tree predictions by cell, target and block, in columns p0, p1, ..., one row for each group grown."""
     size = targets * max(widths)
+    names = max(len(depths), TREES_PER_TASK if sizes is None else len(sizes))
 
     def handed_over(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         """The cells below each small node of each tree, with the node's own and its ancestors' means."""
@@ -437,13 +463,16 @@ def _grown_parts(sums, blocks, widths, targets, depths, sizes, depth, upper, fla
             sums = np.zeros((len(cells), names))
             if seed < 0:
                 sums[:, : len(limits)] = found[:, mine[0]]
+            elif sizes is None:
+                for i in mine:
+                    sums[:, trees[i][1]] = found[:, i, 0]
             else:
                 for i, most in enumerate(sizes):
                     sums[:, i] = found[:, [j for j in mine if start + trees[j][1] < most], 0].sum(axis=1)
-            out.append(pd.DataFrame({"cell": cells, "target": k, "seed": seed} | {f"p{i}": sums[:, i] for i in range(names)}))
+            out.append(pd.DataFrame({"cell": cells, "target": k, "block": block} | {f"p{i}": sums[:, i] for i in range(names)}))
         return pd.concat(out, ignore_index=True)
 
-    schema = "cell long, target int, seed int, " + ", ".join(f"p{i} double" for i in range(names))
+    schema = "cell long, target int, block int, " + ", ".join(f"p{i} double" for i in range(names))
     if not len(upper.key):
         return sums.repartition(len(blocks), "block").groupBy("block").applyInPandas(grow, schema)
     below = "block int, tree int, node long, chunk long, level int, cell long, x binary, sums binary, above binary"
