@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from edgecost.llm.components import connected_components
 from edgecost.llm.decontamination import contaminated
 from edgecost.llm.fingerprints import compare_with_edited
-from edgecost.llm.line_dedup import alike, one_character_words, parity, similar_lines, without_repeated_lines
+from edgecost.llm.line_dedup import alike, one_character_words, parity, shared_marks, similar_lines, without_repeated_lines
 from edgecost.llm.near_duplicates import near_duplicates
 from edgecost.llm.packing import pack_documents
 from edgecost.llm.personal_data import find_personal_data
@@ -123,7 +123,7 @@ def test_lines_unlike_the_hub_are_compared_with_each_other(spark):
     texts = spark.createDataFrame(list(enumerate(lines)), "key long, text string").select(
         "key", one_character_words(F.col("text")).alias("line"), F.lit(10).alias("n_words"), parity(F.split("text", " ")).alias("parity")
     )
-    found = similar_lines(texts, texts.select("key", F.lit(7).alias("mark")), 0.8).collect()
+    found = similar_lines(texts, shared_marks(texts, texts.select("key", F.lit(7).alias("mark"))), 0.8).collect()
     assert [{r["key"], r["other"]} for r in found] == [{1, 2}]
 
 
