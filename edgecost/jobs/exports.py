@@ -17,7 +17,7 @@ from edgecost.functions.errors import usable
 from edgecost.operators import metrics, reports, reshape
 from edgecost.schema import SHORTLIST
 from edgecost.session import work_dir
-from edgecost.sources import sinks, tables
+from edgecost.sources import delimited, sinks, tables
 
 
 def long_predictions(spark: SparkSession, root: str) -> DataFrame:
@@ -395,3 +395,10 @@ SELECT study, cohort, target, CAST(seed AS INTEGER) AS seed, count(*) FILTER (WH
   avg(abs(a - b)) FILTER (WHERE both_set AND NOT isnan(a) AND NOT isnan(b) AND split = 'Test') AS mae_gap
 FROM e GROUP BY ALL HAVING count(*) FILTER (WHERE both_set) > 0
 """
+
+
+def prediction_files(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Write the exported predictions as one wide text file for each experiment; their lines as read back."""
+    out = out_dir or work_dir(spark, "prediction-files")
+    sinks.write_prediction_files(long_predictions(spark, root), tables.catalog(spark, root), out)
+    return delimited.read_prediction_lines(spark, out)

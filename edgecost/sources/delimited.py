@@ -95,3 +95,22 @@ def read_prediction_files(spark: SparkSession, path: str) -> DataFrame:
             ).select("study", "cohort", "target", "cell.model", "cell.seed", "split", "y_true", "cell.y_pred")
         )
     return reduce(DataFrame.unionByName, parts)
+
+
+def read_prediction_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The same files line by line: study, source_file, model_keys, y_true, split and y_pred in the order of model_keys."""
+    parts = []
+    for names, files in files_by_header(spark, path).items():
+        models = [n for n in names if n not in ("True", "Set")]
+        file = F.col("_metadata.file_path")
+        parts.append(
+            read_text_columns(spark, names, files, line_breaks=False).select(
+                F.regexp_extract(file, PREDICTION_FILE, 1).alias("study"),
+                F.regexp_extract(file, PREDICTION_FILE, 2).alias("source_file"),
+                F.array(*[F.lit(n) for n in models]).alias("model_keys"),
+                F.col("`True`").cast("double").alias("y_true"),
+                F.col("Set").alias("split"),
+                F.array(*[F.col(f"`{n}`").cast("double") for n in models]).alias("y_pred"),
+            )
+        )
+    return reduce(DataFrame.unionByName, parts)
