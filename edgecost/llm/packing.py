@@ -6,7 +6,7 @@ import zlib
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -102,14 +102,14 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, size: int = 409
     row is packed again. An empty table gives an empty result. Other columns are ignored.
     """
 
-    def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode_with, first_id = encoder(tokenizer), TaskContext.get().partitionId() << 40
 
         def documents() -> Iterator[tuple[int, np.ndarray]]:
             for batch in batches:
-                for first in range(0, len(batch), TEXTS_AT_ONCE):
-                    part = batch.iloc[first : first + TEXTS_AT_ONCE]
-                    for doc_id, ids in zip(part["doc_id"], encode_with.encode(part["text"].tolist()), strict=True):
+                for first in range(0, batch.num_rows, TEXTS_AT_ONCE):
+                    part = batch.slice(first, TEXTS_AT_ONCE)
+                    for doc_id, ids in zip(part["doc_id"].to_pylist(), encode_with.encode(part["text"].to_pylist()), strict=True):
                         yield doc_id, np.append(ids, np.uint32(end_id)).astype("<u4")
 
         rows = []
@@ -119,13 +119,15 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, size: int = 409
                 rows.append((doc_id, start, end - start, zlib.crc32(ids[start:end]), len(ids), sequence_id, offset))
                 offset += end - start
             if len(rows) > 10_000:
-                yield _frame(rows)
+                yield _batch(rows)
                 rows = []
-        yield _frame(rows)
+        yield _batch(rows)
 
-    return docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).mapInPandas(pack, PIECES)
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
+    return texts.mapInArrow(pack, PIECES)
 
 
-def _frame(rows: list[tuple]) -> pd.DataFrame:
+def _batch(rows: list[tuple]) -> pa.RecordBatch:
     names = [c.split()[0] for c in PIECES.split(", ")]
-    return pd.DataFrame(rows, columns=names).astype({n: "Int64" for n in names})
+    columns = zip(*rows, strict=True) if rows else [()] * len(names)
+    return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names)

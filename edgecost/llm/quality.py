@@ -6,7 +6,6 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -166,9 +165,9 @@ def score_quality(docs: DataFrame, labels: DataFrame, most_rows: int = 20_000) -
 
 
 def _scored(features: DataFrame, model: LinearScore) -> DataFrame:
-    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            values = np.array(batch["features"].tolist(), np.float64).reshape(-1, FEATURES)
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "score": model(values)})
+            values = batch["features"].flatten().to_numpy().astype(np.float64).reshape(-1, FEATURES)
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(model(values))], ["doc_id", "score"])
 
-    return features.mapInPandas(score, "doc_id long, score double")
+    return features.mapInArrow(score, "doc_id long, score double")
