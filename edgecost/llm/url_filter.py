@@ -12,7 +12,8 @@ from edgecost.llm.tables import stored
 #: host, path, verdict; a rule fits its host and all subdomains.
 Rule = tuple[str, str, str]
 
-LEVELS = 4
+#: Levels of the tree after which its rows are stored, so that deep paths don't make one long plan.
+LEVELS_AT_ONCE = 4
 
 
 def host_and_path(url: str) -> tuple[Column, Column]:
@@ -36,10 +37,14 @@ def with_templates(rows: DataFrame, share: float, support: int) -> DataFrame:
 
     Level by level, a segment stays literal where it holds at least `share` of
     the pages below its parent template and `support` pages; the others become
-    one wildcard branch. What lies below the last level is `**`.
+    one wildcard branch. Below the depth that `support` pages of a host reach no
+    segment can stay literal, so there all are wildcards at once.
     """
     rows = rows.withColumn("_parts", F.filter(F.split("path", "/"), lambda s: s != "")).withColumn("template", F.lit(""))
-    for level in range(LEVELS):
+    levels = _common_depth(rows.select("host", F.size("_parts").alias("depth")), support)
+    for level in range(levels):
+        if level and level % LEVELS_AT_ONCE == 0:
+            rows = stored(rows, "url-levels")
         rows = rows.withColumn("_part", F.get("_parts", F.lit(level)))
         counts = rows.where(F.col("_part").isNotNull()).groupBy("host", "template", "_part").agg(F.count("*").alias("_n"))
         totals = counts.groupBy("host", "template").agg(F.sum("_n").alias("_total"))
@@ -55,10 +60,17 @@ def with_templates(rows: DataFrame, share: float, support: int) -> DataFrame:
             .withColumn("template", F.concat("template", branch))
             .drop("_literal", "_part")
         )
-    deeper = F.when(F.size("_parts") > LEVELS, "/**").otherwise("")
+    deeper = F.repeat(F.lit("/*"), F.greatest(F.size("_parts") - levels, F.lit(0)))
     return rows.withColumn("template", F.concat("template", deeper)).drop("_parts")
 
 
+def _common_depth(paths: DataFrame, support: int) -> int:
+    """The greatest depth that at least `support` pages of one host reach."""
+    deeper = Window.partitionBy("host").orderBy(F.desc("depth"))
+    reached = paths.where("depth > 0").groupBy("host", "depth").count().withColumn("pages", F.sum("count").over(deeper))
+    return reached.where(F.col("pages") >= support).agg(F.max("depth")).first()[0] or 0
+
+
 def template_purity(rows: DataFrame, weight: float) -> DataFrame:
     """For each host and template the smoothed share of blocked pages among those that a rule labels.
 
