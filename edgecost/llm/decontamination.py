@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
@@ -10,6 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from edgecost.llm.tables import stored
 from edgecost.llm.words import shingle_hashes, utf8_parts, word_hashes
 
 K1, B = 1.2, 0.75
@@ -29,15 +31,28 @@ def words_of(texts: list[str]) -> list[np.ndarray]:
     return out
 
 
+@dataclass
+class ItemCounts:
+    """Counts over all items of a benchmark, however few of them an index holds."""
+
+    items: int
+    mean_words: float
+    longest: int
+    #: Word hashes in order, and the number of items that have each.
+    words: np.ndarray
+    items_with: np.ndarray
+
+
 class ItemIndex:
     """Inverted lists of benchmark items with BM25 weights, in blocks of items of similar length.
 
     Weights are divided by the score that an item's own text has, so a passage
     scores 1 on an item when it holds all its words. `bounds` has, for each word
-    and block, the largest weight in that block.
+    and block, the largest weight in that block. How rare a word is, and how long
+    items are, is told by `counts`, which cover the whole benchmark.
     """
 
-    def __init__(self, items: list[tuple[int, str]]) -> None:
+    def __init__(self, items: list[tuple[int, str]], counts: ItemCounts) -> None:
         parts = [question_and_answer(t) for _, t in items]
         words = words_of([t for _, t in items])
         order = [k for k in sorted(range(len(items)), key=lambda k: len(words[k])) if len(words[k])]
@@ -45,16 +60,17 @@ class ItemIndex:
         self.questions = [parts[k][0] for k in order]
         self.answers = [parts[k][1] for k in order]
         lengths = np.array([len(words[k]) for k in order], float)
-        self.longest = int(lengths.max(initial=1))
+        self.longest = counts.longest
         self.block_size = max(1, -(-len(order) // BLOCKS))
         item = np.repeat(np.arange(len(order)), lengths.astype(int))
-        pairs, counts = np.unique(
+        pairs, times = np.unique(
             np.stack([np.concatenate([words[k] for k in order] or [np.zeros(0, np.uint64)]), item.astype(np.uint64)]), axis=1, return_counts=True
         )
-        self.words, word, frequency = np.unique(pairs[0], return_inverse=True, return_counts=True)
+        self.words, word = np.unique(pairs[0], return_inverse=True)
+        frequency = counts.items_with[np.searchsorted(counts.words, self.words)]
         self.item = pairs[1].astype(np.int64)
-        idf = np.maximum(np.log((len(order) - frequency + 0.5) / (frequency + 0.5)), 0.01)
-        weight = idf[word] * counts * (K1 + 1) / (counts + K1 * (1 - B + B * (lengths / lengths.mean() if len(lengths) else lengths)[self.item]))
+        idf = np.maximum(np.log((counts.items - frequency + 0.5) / (frequency + 0.5)), 0.01)
+        weight = idf[word] * times * (K1 + 1) / (times + K1 * (1 - B + B * lengths[self.item] / counts.mean_words))
         self.weight = weight / np.bincount(self.item, weight)[self.item] if len(weight) else weight
         self.starts = np.searchsorted(word, np.arange(len(self.words) + 1))
         blocks = -(-len(order) // self.block_size) if order else 1
@@ -129,7 +145,24 @@ def overlap(wanted: np.ndarray, passage: np.ndarray) -> float:
     return float(np.isin(runs, there).mean())
 
 
-def contaminated(docs: DataFrame, benchmark: DataFrame, threshold: float = 0.6, share: float = 0.6) -> DataFrame:
+def with_words(items: DataFrame) -> DataFrame:
+    """The items that have words, with their number and the hashes of the distinct ones."""
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = words_of(batch["text"].to_pylist())
+            distinct = pa.array([np.unique(w).view(np.int64) for w in found], pa.list_(pa.int64()))
+            yield pa.RecordBatch.from_arrays(
+                [batch["item_id"], batch["text"], pa.array([len(w) for w in found], pa.int64()), distinct],
+                ["item_id", "text", "n_words", "words"],
+            )
+
+    return items.mapInArrow(split, "item_id long, text string, n_words long, words array<long>").where("n_words > 0")
+
+
+def contaminated(
+    docs: DataFrame, benchmark: DataFrame, threshold: float = 0.6, share: float = 0.6, items_at_once: int = ITEMS_AT_ONCE
+) -> DataFrame:
     """One row per document and benchmark item that it contains, with the scores of its best passage.
 
     Every text is cut into passages that overlap by half and are long enough to
@@ -138,17 +171,28 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, threshold: float = 0.6,
     the passage has at least `share` of the three-word runs of the question and of
     the answer. An item without a second line is all question.
 
+    `items_at_once` items are indexed together; scores don't depend on it, since
+    word counts and lengths are taken over the whole benchmark.
+
     Null and empty texts and items match nothing. A repeated document row gives
     one result; an item given twice is reported once. Empty tables give an empty
     result. Other columns are ignored.
     """
     items = benchmark.where(F.col("item_id").isNotNull()).select(F.col("item_id").cast("long").alias("item_id"), "text").dropna()
-    parts = max(1, -(-items.count() // ITEMS_AT_ONCE))
+    items = stored(with_words(items), "benchmark-words")
+    n_items, mean_words, longest = items.agg(F.count("*"), F.avg("n_words"), F.max("n_words")).first()
+    items_with = stored(items.select(F.explode("words").alias("word")).groupBy("word").count(), "benchmark-word-counts")
+    parts = max(1, -(-n_items // items_at_once))
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.lower("text").alias("text")).dropna()
     found = None
     for part in range(parts):
         some = items.where(F.pmod(F.xxhash64("item_id"), F.lit(parts)) == part)
-        shared = docs.sparkSession.sparkContext.broadcast(ItemIndex(sorted((r[0], r[1]) for r in some.collect())))
+        known = items_with.join(some.select(F.explode("words").alias("word")), "word", "left_semi").toPandas()
+        hashes = known["word"].to_numpy(np.int64).view(np.uint64)
+        order = np.argsort(hashes)
+        counts = ItemCounts(n_items, mean_words or 1.0, longest or 1, hashes[order], known["count"].to_numpy(np.int64)[order])
+        texts_of_items = sorted((r[0], r[1]) for r in some.select("item_id", "text").collect())
+        shared = docs.sparkSession.sparkContext.broadcast(ItemIndex(texts_of_items, counts))
 
         def search(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
             names = [c.split()[0] for c in FOUND.split(", ")]
