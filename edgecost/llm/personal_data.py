@@ -23,7 +23,7 @@ NEEDED = {"email": "@", "ip": ".", "card": None, "phone": "+"}
 #: Words with a digit, the places where an unseen identifier may stand.
 MENTION = r"(?<!\S)[^\s0-9]*+[0-9]\S*+"
 KINDS = (*PATTERNS, "mention")
-#: Characters of a text's pieces that can hold the words beside a match.
+#: Characters beside a match in which its neighbouring words are looked for; a word that goes beyond them is none.
 NEAR = 80
 
 
@@ -89,9 +89,11 @@ def contexts(mentions: DataFrame) -> DataFrame:
     The shape has 9 for digits and a for letters, runs of four or more counted
     as one, so that a pattern speaks of one form of identifier.
     """
-    before = F.lower(F.regexp_extract("before", r"(\S+)\s*$", 1))
-    two_before = F.lower(F.regexp_extract("before", r"(\S+\s+\S+)\s*$", 1))
-    after = F.lower(F.regexp_extract("after", r"^\s*(\S+)", 1))
+    left = F.when(F.length("before") < NEAR, F.col("before")).otherwise(F.regexp_replace("before", r"^\S+", ""))
+    right = F.when(F.length("after") < NEAR, F.col("after")).otherwise(F.regexp_replace("after", r"(?<!\S)\S+$", ""))
+    before = F.lower(F.regexp_extract(left, r"(\S+)\s*$", 1))
+    two_before = F.lower(F.regexp_extract(left, r"(\S+\s+\S+)\s*$", 1))
+    after = F.lower(F.regexp_extract(right, r"^\s*(\S+)", 1))
     shape = F.regexp_replace(F.regexp_replace("core", "[0-9]", "9"), r"\p{L}", "a")
     shape = F.regexp_replace(F.regexp_replace(shape, "9{4,}", "9+"), "a{4,}", "a+")
     sides = F.array(F.concat(F.lit("< "), before), F.concat(F.lit("<< "), two_before), F.concat(F.lit("> "), after))
