@@ -23,6 +23,10 @@ NEEDED = {"email": "@", "ip": ".", "card": None, "phone": "+"}
 #: Words with a digit, the places where an unseen identifier may stand.
 MENTION = r"(?<!\S)[^\s0-9]*+[0-9]\S*+"
 KINDS = (*PATTERNS, "mention")
+#: A long quoted string that mixes letters and digits, as keys and access tokens do: a seed without a fixed form.
+SECRET = r"""["'](?=[^"']*[0-9])(?=[^"']*[A-Za-z])[A-Za-z0-9_+/=-]{32,}["']"""
+#: A run of 16 letters and digits or more that has both.
+MIXED = r"(?<![\p{L}0-9])(?=[0-9]*\p{L})(?=\p{L}*[0-9])[\p{L}0-9]{16,}"
 #: Characters beside a match in which its neighbouring words are looked for; a word that goes beyond them is none.
 NEAR = 80
 
@@ -87,14 +91,16 @@ def contexts(mentions: DataFrame) -> DataFrame:
     """The lexical patterns around each mention: the words beside it, with its shape.
 
     The shape has 9 for digits and a for letters, runs of four or more counted
-    as one, so that a pattern speaks of one form of identifier.
+    as one, so that a pattern speaks of one form of identifier. Long mixtures of
+    both, in which no two are alike, share one shape.
     """
     left = F.when(F.length("before") < NEAR, F.col("before")).otherwise(F.regexp_replace("before", r"^\S+", ""))
     right = F.when(F.length("after") < NEAR, F.col("after")).otherwise(F.regexp_replace("after", r"(?<!\S)\S+$", ""))
     before = F.lower(F.regexp_extract(left, r"(\S+)\s*$", 1))
     two_before = F.lower(F.regexp_extract(left, r"(\S+\s+\S+)\s*$", 1))
     after = F.lower(F.regexp_extract(right, r"^\s*(\S+)", 1))
-    shape = F.regexp_replace(F.regexp_replace("core", "[0-9]", "9"), r"\p{L}", "a")
+    shape = F.when(F.length("core") < 16, F.col("core")).otherwise(F.regexp_replace("core", MIXED, "*"))
+    shape = F.regexp_replace(F.regexp_replace(shape, "[0-9]", "9"), r"\p{L}", "a")
     shape = F.regexp_replace(F.regexp_replace(shape, "9{4,}", "9+"), "a{4,}", "a+")
     sides = F.array(F.concat(F.lit("< "), before), F.concat(F.lit("<< "), two_before), F.concat(F.lit("> "), after))
     named = F.filter(sides, lambda s: F.length(F.regexp_replace(s, "^[<> ]+", "")) > 0)
@@ -136,10 +142,12 @@ def find_personal_data(
 ) -> DataFrame:
     """One row per document: doc_id, n_email, n_ip, n_card, n_phone, base_sha256 and spans.
 
-    Matches of the fixed forms are seeds. The words around them become patterns,
+    Matches of the fixed forms are seeds, and so are long quoted strings that mix
+    letters and digits, of kind `secret`. The words around them become patterns,
     which are scored against the identifiers that they meet, in turn with these;
     identifiers that trusted patterns point to are added to `spans` as the kind
-    of the seeds. Counts and base_sha256 cover the fixed forms alone. A span is
+    of the seeds. A secret counts only in a context that several have. Counts and
+    base_sha256 cover the fixed forms alone. A span is
     kind:start:end in characters, the end exclusive, ordered by start and kind.
 
     Null texts count as empty. Rows that repeat an id count as one document and
@@ -155,7 +163,8 @@ def find_personal_data(
     mentions = (
         found.where("kind = 'mention'")
         .withColumn("core", core)
-        .select("doc_id", (F.col("start") + lead).alias("start"), "core", "before", "after")
+        .withColumn("secret", F.when((F.length("value") > 32) & F.col("value").rlike(SECRET), "secret"))
+        .select("doc_id", (F.col("start") + lead).alias("start"), "core", "before", "after", "secret")
         .withColumn("end", F.col("start") + F.length("core"))
     )
     # a mention is known where a span covers its first character
@@ -164,16 +173,16 @@ def find_personal_data(
     touching = F.exists("spans", lambda s: (s.start < F.col("end")) & (s.end > F.col("start")))
     mentions = stored(
         mentions.join(spans, "doc_id", "left")
-        .withColumn("kind", covering["kind"])
+        .withColumn("kind", F.coalesce(covering["kind"], "secret"))
         .withColumn("free", ~F.coalesce(touching, F.lit(False)))
-        .drop("spans")
+        .drop("spans", "secret")
         .withColumn("instance", F.xxhash64("core")),
         "mentions",
     )
     unseen = discovered(contexts(mentions).select("instance", "pattern", "kind"), rounds, confidence, support)
     added = mentions.where("free").drop("kind").join(unseen, "instance").select("doc_id", "kind", "start", "end", F.lit(False).alias("base"))
 
-    order = F.array_position(F.array(*[F.lit(k) for k in PATTERNS]), F.col("kind"))
+    order = F.array_position(F.array(*[F.lit(k) for k in (*PATTERNS, "secret")]), F.col("kind"))
     every = base.withColumn("base", F.lit(True)).unionByName(added)
     entry = F.struct("start", order.alias("order"), "end", "kind", "base")
     written = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")

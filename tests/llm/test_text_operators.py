@@ -67,6 +67,20 @@ def test_personal_data_base_spans_and_discovery(spark):
     assert found[6]["spans"] == "" and found[6]["base_sha256"] == hashlib.sha256(b"").hexdigest()
 
 
+def test_contexts_of_secrets_find_others(spark):
+    rng = random.Random(14)
+    secret = lambda n: "a1" + "".join(rng.choice("0123456789abcdef") for _ in range(n - 2))  # made up, as are all texts here
+    quoted = [f'{" ".join(words(rng, 3))} token = "{secret(40)}" {words(rng, 1)[0]}' for _ in range(12)]
+    unseen, checksum = secret(24), secret(40)
+    texts = [*quoted, f"a token = {unseen} b", f"the file {checksum} is whole", f'its name is "{checksum}" too', "a b 12 c"]
+    found = {r["doc_id"]: r for r in find_personal_data(frame(spark, texts)).collect()}
+    starts = [t.index('"') + 1 for t in quoted]
+    assert [found[i]["spans"] for i in range(12)] == [f"secret:{s}:{s + 40}" for s in starts]
+    assert found[12]["spans"] == "secret:10:34"
+    assert [found[i]["spans"] for i in (13, 14, 15)] == ["", "", ""]
+    assert all(r["base_sha256"] == hashlib.sha256(b"").hexdigest() for r in found.values())
+
+
 def test_lines_keep_first_occurrence(spark):
     rng = random.Random(2)
     line = words(rng, 400)
