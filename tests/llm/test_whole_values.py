@@ -11,6 +11,7 @@ from edgecost.llm.decontamination import contaminated
 from edgecost.llm.line_dedup import without_repeated_lines
 from edgecost.llm.packing import pack_documents
 from edgecost.llm.quality import score_quality
+from edgecost.llm.tables import stored
 from edgecost.llm.tokens import tokenizer_path
 from edgecost.llm.url_filter import judge_urls
 
@@ -59,3 +60,8 @@ def test_leaks_score_alike_however_many_items_are_indexed_at_once(spark):
         for n in (3, 1)
     )
     assert set(whole) == {(0, 0), (1, 1), (2, 2)} and whole == split
+
+
+def test_stored_tables_are_compressed_well(spark):
+    table = stored(spark.range(10), "compressed")
+    assert table.count() == 10 and all(".zstd." in name for name in table.inputFiles())
