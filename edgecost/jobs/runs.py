@@ -137,8 +137,13 @@ _REDUCED_COHORTS = [c for c in cohorts.GRID_COHORTS if c.prunes_columns]
 
 
 def kept_columns(spark: SparkSession, root: str) -> DataFrame:
-    """For each reduced cohort and raw column, whether pruning constant columns keeps it."""
-    members = cohorts.membership(distinct_runs(spark, root), _REDUCED_COHORTS)
+    """For each reduced cohort and raw column, whether pruning constant columns keeps it.
+
+    Copies of a run don't change that, so only the thresholds need distinct runs.
+    """
+    runs = tables.runs(spark, root)
+    counted = cleaning.distinct_runs(runs.select("run_id", "ai_task", "platform"))
+    members = cohorts.membership(runs, _REDUCED_COHORTS, counted)
     return cleaning.kept_columns_long(members.drop("study"), RAW_COLUMNS)
 
 

@@ -72,12 +72,13 @@ def kept_columns_long(cohorts: DataFrame, columns: Sequence[str] = RAW_COLUMNS)
     """Per cohort and column, whether the column survives pruning.
 
     ``cohorts`` is a runs table with an extra ``cohort`` column (a run may appear
-    under several cohorts). One grouped aggregate covers every cohort.
+    under several cohorts). One grouped aggregate covers every cohort; it compares
+    64-bit hashes of the values, as the least and greatest text would need a sort of all rows.
     """
     cols = list(columns)
     n = F.count(F.lit(1))
     flags = cohorts.groupBy("cohort").agg(
-        *[(~((F.count(c) == n) & (F.min(c) == F.max(c)))).alias(c) for c in cols]
+        *[(~((F.count(c) == n) & (F.min(F.xxhash64(c)) == F.max(F.xxhash64(c))))).alias(c) for c in cols]
     )
     stacked = F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("kept")) for c in cols]))
     return flags.select("cohort", stacked.alias("s")).select("cohort", "s.column_name", "s.kept")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from edgecost.jobs import runs
 from edgecost.operators import features
 
 SCHEMA = "run_id long, board string, engine string, note string, size double, flat double"
@@ -22,3 +23,9 @@ def test_vector_of_levels_and_scaled_numbers(spark):
         4: [0, 0, 1, 0, 0, 0.0, 0],
         5: [0, 0, 0, 0, 1, 2.0, 0],
     }
+
+
+def test_constant_columns_are_found_without_sorting_runs(spark, small):
+    plan = runs.kept_columns(spark, small)._jdf.queryExecution().executedPlan().toString()
+    assert "min(xxhash64(latency" in plan
+    assert "SortAggregate(key=[cohort" not in plan
