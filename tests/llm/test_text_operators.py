@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from edgecost.llm.components import connected_components
 from edgecost.llm.decontamination import contaminated
 from edgecost.llm.fingerprints import compare_with_edited
-from edgecost.llm.line_dedup import alike, one_character_words, parity, shared_marks, similar_lines, without_repeated_lines
+from edgecost.llm import tables
+from edgecost.llm.line_dedup import PARTS, alike, one_character_words, parity, shared_marks, similar_lines, without_repeated_lines
 from edgecost.llm.near_duplicates import near_duplicates
 from edgecost.llm.packing import pack_documents
 from edgecost.llm.personal_data import find_personal_data
@@ -141,6 +142,17 @@ def test_lines_unlike_the_hub_are_compared_with_each_other(spark):
     assert [{r["key"], r["other"]} for r in found] == [{1, 2}]
 
 
+def test_marks_of_lines_are_stored_one_part_at_a_time(spark):
+    texts = spark.range(8).select(F.col("id").alias("key"), F.lit(10).alias("n_words"), parity(F.array(F.lit("a"))).alias("parity"))
+    parts = iter(shared_marks(texts, texts.select("key", F.explode(F.sequence(F.lit(0), F.lit(9))).alias("mark"))))
+    before = len(tables._folders)
+    rows = []
+    for n in range(1, PARTS + 1):
+        rows += next(parts).select("mark", "key").collect()
+        assert len(tables._folders) == before + n
+    assert sorted(map(tuple, rows)) == [(mark, key) for mark in range(10) for key in range(8)]
+
+
 def test_lines_without_spaces_between_words(spark):
     texts = ["今天的天气非常好，我们去公园。", "今天的天气非常好,我们去花园", "明日は一日中 雨が降るでしょう", "明日は一日中雨が降るでしょう。", "你好"]  # made up
     found = {r["doc_id"]: r["text"] for r in without_repeated_lines(frame(spark, [*texts, "你好"])).collect()}
