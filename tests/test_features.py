@@ -27,5 +27,4 @@ def test_vector_of_levels_and_scaled_numbers(spark):
 
 def test_constant_columns_are_found_without_sorting_runs(spark, small):
     plan = runs.kept_columns(spark, small)._jdf.queryExecution().executedPlan().toString()
-    assert "min(xxhash64(latency" in plan
-    assert "SortAggregate(key=[cohort" not in plan
+    assert "HashAggregate(keys=[cohort#" in plan and "SortAggregate(key=[cohort#" not in plan
