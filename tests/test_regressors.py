@@ -12,7 +12,7 @@ from pyspark.ml.linalg import Vectors, VectorUDT
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from edgecost.operators import networks, regressors, trees
+from edgecost.operators import blocks, networks, regressors, trees
 
 
 def _frame(spark, n=120, seed=3):
@@ -122,6 +122,16 @@ def test_network_training_lowers_the_loss(spark, rows_per_part):
     assert len(p) == df.count() and all(len(v) == 4 and np.isfinite(v).all() for v in p)
 
 
+def test_blocks_keep_every_value(spark):
+    df, _, _ = _frame(spark)
+    df = df.coalesce(1).withColumn("other", F.when(F.col("run_id") % 2 > 0, F.col("label") / 3))
+    found = list(blocks.unpacked(blocks.stored_blocks(df, ["label", "other"]).toPandas(), 2))
+    x, y = (np.concatenate(a, axis=1) for a in zip(*found, strict=True))
+    want = df.toPandas()
+    np.testing.assert_array_equal(x.T, np.stack([v.toArray() for v in want["features"]]))
+    np.testing.assert_array_equal(y.T, want[["label", "other"]].to_numpy(float))
+
+
 def test_gradient_equals_finite_differences():
     rng = np.random.default_rng(1)
     x, y = rng.normal(size=(7, 3)), rng.uniform(1, 2, size=(2, 7))
