@@ -122,6 +122,15 @@ def test_network_training_lowers_the_loss(spark, rows_per_part):
     assert len(p) == df.count() and all(len(v) == 4 and np.isfinite(v).all() for v in p)
 
 
+def test_networks_of_several_seeds_train_as_each_does_alone(spark):
+    df, _, _ = _frame(spark)
+    df = df.where("label != 0")
+    together, _ = networks.train_networks(df, ["label"], [((4, 3), 0), ((4, 3), 5)], epochs=2)
+    for stack, weights in together.items():
+        alone, _ = networks.train_networks(df, ["label"], [stack], epochs=2)
+        np.testing.assert_allclose(weights, alone[stack], rtol=1e-3, atol=1e-4)
+
+
 def test_blocks_keep_every_value(spark):
     df, _, _ = _frame(spark)
     df = df.coalesce(1).withColumn("other", F.when(F.col("run_id") % 2 > 0, F.col("label") / 3))
