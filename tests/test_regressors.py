@@ -131,6 +131,31 @@ def test_networks_of_several_seeds_train_as_each_does_alone(spark):
         np.testing.assert_allclose(weights, alone[stack], rtol=1e-3, atol=1e-4)
 
 
+def test_parts_trained_in_one_task_give_the_networks_of_parts_trained_apart(spark, monkeypatch):
+    df, _, _ = _frame(spark)
+    df, stack = df.where("label != 0"), ((4, 3), 5)
+    found = []
+    for parts in (1, 100):
+        monkeypatch.setattr(networks, "PARTS_PER_TASK", parts)
+        found.append(networks.train_networks(df, ["label"], [stack], epochs=2, rows_per_part=3))
+    (apart, losses), (together, same) = found
+    np.testing.assert_allclose(together[stack], apart[stack], rtol=1e-4, atol=1e-5)
+    np.testing.assert_allclose(same[stack], losses[stack], rtol=1e-4)
+
+
+def test_moments_of_idle_weights_become_zero():
+    rng, y = np.random.default_rng(0), np.ones((1, 640), np.float32)
+    x = rng.uniform(size=(640, 3)).astype(np.float32)
+    weights = networks.initial_weights(3, (4,), 0)[None, None]
+    state, orders = np.float32([weights, 0 * weights, 0 * weights]), np.arange(640)[None]
+    steps = networks.trained(state, 0, (4,), x, y, orders)
+    x[:, 2] = 0  # from now on nothing moves the weights of this feature
+    for _ in range(120):
+        steps = networks.trained(state, steps, (4,), x, y, orders)
+    first = np.abs(state[1])
+    assert not ((first > 0) & (first < np.finfo(np.float32).tiny)).any()
+
+
 def test_blocks_keep_every_value(spark):
     df, _, _ = _frame(spark)
     df = df.coalesce(1).withColumn("other", F.when(F.col("run_id") % 2 > 0, F.col("label") / 3))
