@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import re
+
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
@@ -98,3 +101,13 @@ def test_no_training_rows_is_an_error(spark):
     frame, _, _ = _frame(spark, 1)
     with pytest.raises(Exception, match="no training rows"):
         trees.fitted(frame.withColumn("split", F.lit("Test")), ["label"], depths=[3]).collect()
+
+
+def test_a_task_sums_a_bounded_number_of_runs(spark, monkeypatch):
+    frame, *_ = _frame(spark, 3)
+    fit = {"depths": [3], "sizes": [4], "seeds": [0]}
+    whole = _predicted(frame, **fit)
+    monkeypatch.setattr(trees, "RUNS_PER_TASK", 40)
+    plan = trees.fitted(frame, ["label"], **fit)._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"rangepartitioning\(cell.*, 5\), REPARTITION_BY_NUM", plan)
+    pd.testing.assert_frame_equal(_predicted(frame, **fit).drop(columns="features"), whole.drop(columns="features"))
