@@ -26,6 +26,11 @@ def test_prepared_split_holds_out_a_fifth_of_every_task(spark, small):
     assert prepared.frame.count() == feasible
 
 
+def test_constant_columns_hold_one_value_and_no_null(spark):
+    rows = [(1, "a", None, "x", None), (2, "a", None, None, "y"), (3, "a", None, "x", "y")]
+    assert experiments.constant_columns(spark.createDataFrame(rows, "id int, same string, none string, gap string, late string")) == ["same"]
+
+
 def test_pruned_cohort_drops_constant_columns(spark, small):
     runs = evaluation.distinct_runs(spark, small)
     prepared = experiments.prepare_cohort(runs, Cohort("platform-reduction", "jetson-nano2", "platform"))
