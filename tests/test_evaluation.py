@@ -26,6 +26,12 @@ def test_prepared_split_holds_out_a_fifth_of_every_task(spark, small):
     assert prepared.frame.count() == feasible
 
 
+def test_copies_are_looked_for_only_among_dealt_runs(spark, small):
+    plan = evaluation.distinct_runs(spark, small)._jdf.queryExecution().executedPlan().toString()
+    above, below = plan.split("Exchange")
+    assert "Aggregate" in above and "Aggregate" not in below
+
+
 def test_constant_columns_hold_one_value_and_no_null(spark):
     rows = [(1, "a", None, "x", None), (2, "a", None, None, "y"), (3, "a", None, "x", "y")]
     assert experiments.constant_columns(spark.createDataFrame(rows, "id int, same string, none string, gap string, late string")) == ["same"]
